@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferscope.functions.names import ntz_micros
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _numeric(c: Column, is_time: bool) -> Column:
-    return F.unix_micros(c.cast("timestamp")).cast("double") if is_time else c
+    return ntz_micros(c).cast("double") if is_time else c
 
 
 def exact_edges(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES,

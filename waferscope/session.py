@@ -55,3 +55,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its pandas functions.
+
+    Where the package is installed on every executor this is not needed; it
+    is a fallback that zips the package once per application and hands it to
+    ``addPyFile``, so ``mapInPandas`` and ``applyInPandas`` functions defined
+    here can be unpickled on executors.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="waferscope-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("waferscope", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
