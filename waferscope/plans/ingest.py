@@ -488,3 +488,53 @@ def type_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
         "equipment_type_structure_name",
         F.array_sort(F.array_distinct(F.filter(F.coalesce("sensor_list", F.array().cast("array<string>")),
                                                lambda s: s.isNotNull()))).alias("sensors"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries plain SQL can state; tests compare.
+
+LIST_TOOLS_SQL = """
+SELECT text AS tool, id FROM equipment_tree WHERE type IN ('tool', 'importedtool')
+"""
+
+CHAMBER_PATHS_SQL = """
+SELECT c.id, CASE WHEN t.id IS NULL THEN NULL ELSE t.text || '/' || c.text END AS tool_chamber
+FROM equipment_tree c
+LEFT JOIN (SELECT * FROM equipment_tree WHERE type IN ('tool', 'importedtool')) t ON c.parent = t.id
+WHERE c.type = 'chamber'
+"""
+
+ENRICH_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT jid, tool_chamber FROM run_list),
+p AS (""" + CHAMBER_PATHS_SQL + """)
+SELECT r.jid, r.tool_chamber, p.id AS chamber_node_id
+FROM r LEFT JOIN p ON r.tool_chamber = p.tool_chamber AND p.tool_chamber IS NOT NULL
+"""
+
+TRACE_FILE_NAMES_SQL = """
+SELECT DISTINCT jid,
+       'tickdata_' || strftime(start_time, '%Y%m%d%H%M%S') || '_' || replace(pjid, '/', '_') || '_' || wafer_id
+       || '_' || load_port || '_' || slot || '.csv' AS file_name
+FROM run_list
+"""
+
+HOUR_PARTITIONS_SQL = """
+SELECT DISTINCT jid, strftime(start_time, '%Y') AS year, strftime(start_time, '%m') AS month,
+       strftime(start_time, '%d') AS day, strftime(start_time, '%H') AS hour
+FROM run_list WHERE start_time IS NOT NULL
+"""
+
+MODULE_KEYS_SQL = """
+SELECT DISTINCT tool_chamber, split_part(tool_chamber, '/', 1) AS equipment_name,
+       split_part(tool_chamber, '/', 2) AS chamber_name,
+       split_part(tool_chamber, '/', 1) || ':' || split_part(tool_chamber, '/', 2) AS module_key
+FROM run_list WHERE tool_chamber IS NOT NULL
+"""
+
+RUNS_IN_HOUR_SQL = """
+WITH p AS (""" + CHAMBER_PATHS_SQL + """)
+SELECT DISTINCT r.jid, r.tool_chamber, r.start_time, r.end_time
+FROM run_list r
+WHERE r.start_time >= TIMESTAMP '2026-03-10 14:00:00' AND r.start_time < TIMESTAMP '2026-03-10 15:00:00'
+  AND r.tool_chamber IN (SELECT tool_chamber FROM p WHERE tool_chamber IS NOT NULL)
+"""

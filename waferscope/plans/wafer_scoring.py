@@ -256,3 +256,72 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.struct("start_time", "wafer_id")).alias("f"))
     return first.select(F.col("carrier_id").alias("lot"), F.col("f.wafer_id").alias("wafer_id"),
                         F.col("f.tool_chamber").alias("module"), F.col("f.start_time").alias("start_time"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries plain SQL can state; tests compare.
+# NaN is tested through its text form: DuckDB's isnan misses some NaN bit
+# patterns as read from Parquet.
+
+_WAFER_LONG_CTE = """
+WITH w AS (SELECT DISTINCT * FROM wafer_params),
+u AS (FROM w UNPIVOT INCLUDE NULLS (x FOR parameter IN (COLUMNS('^step'))))
+"""
+
+WAFER_LONG_FORM_SQL = _WAFER_LONG_CTE + """
+SELECT carrier_id AS lot, wafer_id, tool_chamber AS module, start_time, parameter,
+       CASE WHEN (lower(CAST(x AS VARCHAR)) LIKE '%nan') THEN NULL ELSE x END AS x,
+       CASE WHEN (lower(CAST(target_cd_shift_avg AS VARCHAR)) LIKE '%nan') THEN NULL ELSE target_cd_shift_avg END AS y
+FROM u
+"""
+
+LOT_MEANS_SQL = """
+WITH l AS (""" + WAFER_LONG_FORM_SQL + """)
+SELECT parameter, lot, avg(x) AS x_mean, count(x) AS n_x, avg(y) AS y_mean, count(y) AS n_y
+FROM l WHERE lot IS NOT NULL GROUP BY parameter, lot
+"""
+
+WITHIN_LOT_SQL = """
+WITH l AS (""" + WAFER_LONG_FORM_SQL + """)
+SELECT parameter, wafer_id, lot,
+       x - avg(x) OVER (PARTITION BY parameter, lot) AS x_wl,
+       y - avg(y) OVER (PARTITION BY parameter, lot) AS y_wl
+FROM l WHERE lot IS NOT NULL
+"""
+
+NORMALIZE_BY_FACTOR_SQL = """
+WITH l AS (""" + WAFER_LONG_FORM_SQL + """)
+SELECT parameter, wafer_id, module,
+       x - avg(x) OVER (PARTITION BY parameter, module) AS x_norm,
+       y - avg(y) OVER (PARTITION BY parameter, module) AS y_norm
+FROM l WHERE module IS NOT NULL
+"""
+
+PARAMETER_PROFILE_SQL = """
+WITH l AS (""" + WAFER_LONG_FORM_SQL + """)
+SELECT parameter, count(*) AS n_rows, count(x) AS n_present,
+       count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_with_target,
+       count(x) = 0 AS all_missing, count(x) > 0 AND min(x) = max(x) AS single_value
+FROM l GROUP BY parameter
+"""
+
+FIRST_PER_KEY_SQL = """
+WITH w AS (SELECT DISTINCT carrier_id, wafer_id, tool_chamber, start_time FROM wafer_params),
+r AS (SELECT *, row_number() OVER (PARTITION BY carrier_id ORDER BY start_time, wafer_id) AS rn FROM w)
+SELECT carrier_id AS lot, wafer_id, tool_chamber AS module, start_time FROM r WHERE rn = 1
+"""
+
+QUANTILE_BINS_SQL = """
+WITH w AS (SELECT DISTINCT carrier_id, wafer_id,
+                  CASE WHEN (lower(CAST(step10_lifetime_rf_hours_avg AS VARCHAR)) LIKE '%nan') THEN NULL ELSE step10_lifetime_rf_hours_avg END AS v
+           FROM wafer_params),
+e AS (SELECT quantile_cont(v, [0.25, 0.5, 0.75]) AS q, min(v) AS lo, max(v) AS hi FROM w WHERE v IS NOT NULL),
+b AS (SELECT w.wafer_id, w.v, e.q, e.lo, e.hi,
+             CASE WHEN w.v IS NULL THEN NULL
+                  ELSE (w.v > e.q[1])::INT + (w.v > e.q[2])::INT + (w.v > e.q[3])::INT END AS period
+      FROM w, e)
+SELECT wafer_id, period::INT AS period,
+       [lo, q[1], q[2], q[3], hi][period + 1] AS lo,
+       [lo, q[1], q[2], q[3], hi][period + 2] AS hi
+FROM b
+"""
