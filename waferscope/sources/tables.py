@@ -75,3 +75,28 @@ def run_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def columns_with_prefix(df: DataFrame, prefixes: tuple[str, ...]) -> list[str]:
     """Columns whose name starts with any prefix, in table order."""
     return [c for c in df.columns if c.startswith(prefixes)]
+
+
+def read_wafer_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A wafer table exported as CSV with a header; NaN becomes NULL.
+
+    Pass ``schema`` (a DDL string) in production: inferring types scans the file twice.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return nan_to_null(reader.csv(path))
+
+
+def drop_null_columns(df: DataFrame) -> DataFrame:
+    """Drop columns that hold no value (all of them when the frame is empty), in one aggregate."""
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(df.columns)]).first()
+    empty = [c for i, c in enumerate(df.columns) if counts is None or counts[str(i)] == 0]
+    return df.drop(*empty)
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates; missing columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
