@@ -233,19 +233,20 @@ def anova(spark: SparkSession, data_dir: str) -> DataFrame:
     from waferscope.operators.longform import to_long
     long = to_long(w, params, {"module": "tool_chamber"}, None, name_col="variable").where(F.col("x").isNotNull())
     groups = long.groupBy("variable", "module").agg(
-        F.count("x").alias("n"), F.avg("x").alias("m"), (F.var_pop("x") * F.count("x")).alias("ss"))
+        F.count("x").alias("g_n"), F.avg("x").alias("g_mean"), (F.var_pop("x") * F.count("x")).alias("g_ss"))
     grand = groups.groupBy("variable").agg(
-        F.sum("n").alias("N"), F.count(F.lit(1)).alias("k"),
-        F.try_divide(F.sum(F.col("n") * F.col("m")), F.sum("n")).alias("gm"))
+        F.sum("g_n").alias("total"), F.count(F.lit(1)).alias("k"),
+        F.try_divide(F.sum(F.col("g_n") * F.col("g_mean")), F.sum("g_n")).alias("grand_mean"))
+    dev = F.col("g_mean") - F.col("grand_mean")
     t = groups.join(grand, "variable").groupBy("variable").agg(
-        F.first("k").alias("k"), F.first("N").alias("N"),
-        F.sum(F.col("n") * (F.col("m") - F.col("gm")) * (F.col("m") - F.col("gm"))).alias("ssb"),
-        F.sum("ss").alias("ssw"))
-    ok = (F.col("k") >= 2) & (F.col("N") > F.col("k")) & (F.col("ssw") > 0)
-    fstat = (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k")))
-    return t.select("variable", F.col("k").cast("long").alias("k"), F.col("N").cast("long").alias("n"),
+        F.first("k").alias("k"), F.first("total").alias("total"),
+        F.sum(F.col("g_n") * dev * dev).alias("ssb"), F.sum("g_ss").alias("ssw"))
+    k, total = F.col("k"), F.col("total")
+    ok = (k >= 2) & (total > k) & (F.col("ssw") > 0)
+    fstat = (F.col("ssb") / (k - 1)) / (F.col("ssw") / (total - k))
+    return t.select("variable", k.cast("long").alias("k"), total.cast("long").alias("n"),
                     F.when(ok, fstat).alias("f"),
-                    F.when(ok, f_test_pvalue(F.col("ssb"), F.col("ssw"), F.col("k"), F.col("N"))).alias("pval"))
+                    F.when(ok, f_test_pvalue(F.col("ssb"), F.col("ssw"), k, total)).alias("pval"))
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
