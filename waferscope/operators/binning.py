@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferscope.functions.names import ntz_micros
+from waferscope.operators.ranking import grouped_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -24,18 +25,20 @@ def exact_edges(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES,
                 by: str | None = None, is_time: bool = False) -> dict:
     """Exact quantiles with linear interpolation between order statistics (position p*(n-1)).
 
-    Returns ``{group: (min, [edges...], max)}`` (group ``None`` without ``by``).
-    Groups with no values are absent.
+    Computed by a distributed sort (``grouped_quantiles``), so memory does not
+    grow with the number of distinct values. Returns ``{group: (min, [edges...], max)}``
+    (group ``None`` without ``by``). Groups with no values are absent.
     """
     v = _numeric(F.col(column), is_time)
     keys = [by] if by else []
-    rows = (
-        df.where(v.isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile(v, list(probs)).alias("q"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-        .collect()
-    )
-    return {(r[by] if by else None): (r["lo"], list(r["q"]), r["hi"]) for r in rows}
+    base = df.select(*keys, v.alias("_v"))
+    probs_all = [0.0, *probs, 1.0]
+    rows = grouped_quantiles(base, keys, "_v", probs_all).collect()
+    out = {}
+    for r in rows:
+        q = list(r["q"])
+        out[r[by] if by else None] = (q[0], q[1:-1], q[-1])
+    return out
 
 
 def approx_edges(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES,

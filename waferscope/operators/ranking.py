@@ -30,5 +30,39 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return numbered.join(offsets, ["_pid", *group]).withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")) \
+    return numbered.join(offsets, ["_pid", *group]).withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
         .drop("_pid", "_local", "_offset")
+
+
+def grouped_quantiles(df: DataFrame, group: Sequence[str], value: str | Column,
+                      probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group with linear interpolation between order statistics.
+
+    The ``p`` quantile of ``n`` sorted values sits at 0-based position
+    ``h = p * (n - 1)`` and is ``v[floor(h)] + frac(h) * (v[floor(h) + 1] - v[floor(h)])``.
+    The values are ranked with ``positions`` (a distributed sort), and only the
+    two order statistics each quantile needs are picked out by a join with a
+    small table of target positions, so no group's values are ever held in
+    one task's memory. Returns ``group... , q`` with ``q`` in the order of ``probs``;
+    groups without values are absent.
+    """
+    group = list(group)
+    v = F.col(value) if isinstance(value, str) else value
+    vals = df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    specs = []
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.floor(h).cast("long")
+        specs.append(F.struct(F.lit(i).alias("_k"), (lo + 1).alias("_lo"),
+                              F.least(lo + 2, F.col("_n")).alias("_hi"), (h - lo).alias("_frac")))
+    targets = counts.select(*group, F.explode(F.array(*specs)).alias("_t")).select(*group, "_t.*")
+    needed = targets.select(*group, F.explode(F.array("_lo", "_hi")).alias("pos")).distinct()
+    ranked = positions(vals, group, ["_v"], out="pos")
+    picked = ranked.join(needed, [*group, "pos"])
+    lo_v = picked.withColumnRenamed("pos", "_lo").withColumnRenamed("_v", "_vlo")
+    hi_v = picked.withColumnRenamed("pos", "_hi").withColumnRenamed("_v", "_vhi")
+    q = (targets.join(lo_v, [*group, "_lo"]).join(hi_v, [*group, "_hi"])
+         .select(*group, "_k", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
+    return q.groupBy(*group).agg(F.transform(F.array_sort(F.collect_list(F.struct("_k", "_q"))),
+                                             lambda s: s["_q"]).alias("q"))

@@ -69,26 +69,25 @@ def score_pass(cells: DataFrame, keys: Sequence[str], factors: Sequence[str] = (
     return fits.withColumn("score", signal_score_v2())
 
 
-V2_PASSES = [
-    {"name": "base"},
-    {"name": "module", "f1": "module", "level": "module"},
-    {"name": "period", "f1": "period", "level": "period"},
-]
-
-
 def v2_pass_fits(cells: DataFrame, keys: Sequence[str], module: str = "module", period: str = "period") -> DataFrame:
-    """Base, module and period passes in one plan: fits and score per ``keys + [pass]``."""
+    """All v2 passes in one stacked plan, keyed by ``keys + [pass, level]``.
+
+    ``base``, ``module`` and ``period`` are the scoring passes (level ``*``);
+    ``split_module`` and ``split_period`` fit each level of the factor on its
+    own rows (lot means within the level) for the split weights.
+    """
     passes = [{"name": "base"},
-              {"name": "module", "f1": module, "level": module},
-              {"name": "period", "f1": period, "level": period}]
+              {"name": "module", "f1": module},
+              {"name": "period", "f1": period},
+              {"name": "split_module", "level": module},
+              {"name": "split_period", "level": period}]
     st = stack_passes(cells, passes)
     pk = [*keys, "pass"]
-    fits = multilevel_fits(normalize(st, pk, "f1", "v2"), pk, rules="v2")
+    fits = multilevel_fits(normalize(st, pk, "f1", "v2"), pk, by=["level"], rules="v2")
     return fits.withColumn("score", signal_score_v2())
 
 
-def v2_split_weights(cells: DataFrame, keys: Sequence[str], fits: DataFrame,
-                     module: str = "module", period: str = "period") -> DataFrame:
+def v2_split_weights(keys: Sequence[str], fits: DataFrame) -> DataFrame:
     """Split weight per ``keys + [pass]`` for the module and period passes.
 
     The pooled slope ``s`` is the factor pass's reported wafer slope (0 when
@@ -96,11 +95,9 @@ def v2_split_weights(cells: DataFrame, keys: Sequence[str], fits: DataFrame,
     the level; a slope agrees when it has the sign of ``s`` and is not
     negligible. weight = agreements / (3 * levels), 0.75 with no levels.
     """
-    passes = [{"name": "module", "level": module}, {"name": "period", "level": period}]
-    st = stack_passes(cells, passes)
     pk = [*keys, "pass"]
-    per_level = multilevel_fits(st, pk, by=["level"], rules="v2")
-    pooled = fits.where(_c("pass") != "base").select(
+    per_level = fits.where(_c("pass").startswith("split_")).withColumn("pass", F.substring_index("pass", "_", -1))
+    pooled = fits.where(_c("pass").isin("module", "period")).select(
         *pk, F.when(neutral_v2(), F.lit(0.0)).otherwise(_c("w_slope")).alias("s"))
     s = _c("s")
     hits = (agrees(s, _c("w_slope")).cast("int") + agrees(s, _c("wl_slope")).cast("int")
@@ -142,7 +139,7 @@ def score_table(cells: DataFrame, keys: Sequence[str] = ("parameter",), module:
     """
     keys = list(keys)
     fits = v2_pass_fits(cells, keys, module, period)
-    weights = v2_split_weights(cells, keys, fits, module, period)
+    weights = v2_split_weights(keys, fits)
 
     def pick(pass_name: str, column: Column) -> Column:
         return F.max(F.when(_c("pass") == pass_name, column))

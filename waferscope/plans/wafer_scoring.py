@@ -165,8 +165,7 @@ def classify_confounding(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_weight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter and factor, the share of per-level slopes agreeing with the pooled slope."""
     cells = wafer_cells(spark, data_dir)
-    fits = v2_pass_fits(cells, KEYS)
-    w = v2_split_weights(cells, KEYS, fits)
+    w = v2_split_weights(KEYS, v2_pass_fits(cells, KEYS))
     factor = F.when(F.col("pass") == "module", F.lit("Tool/Chamber")).otherwise(F.lit("time_cut"))
     return w.select("parameter", factor.alias("factor"), "levels", "agreements", "weight")
 

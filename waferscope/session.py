@@ -84,3 +84,9 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("waferscope", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
