@@ -491,7 +491,7 @@ def type_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the queries plain SQL can state; tests compare.
+# SQL statements (DuckDB) of what the queries above return, for the ones plain SQL can state; tests compare.
 
 LIST_TOOLS_SQL = """
 SELECT text AS tool, id FROM equipment_tree WHERE type IN ('tool', 'importedtool')

@@ -259,7 +259,7 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the queries plain SQL can state; tests compare.
+# SQL statements (DuckDB) of what the queries above return, for the ones plain SQL can state; tests compare.
 # NaN is tested through its text form: DuckDB's isnan misses some NaN bit
 # patterns as read from Parquet.
 
