@@ -7,6 +7,10 @@ so a hot group is spread over many tasks), numbered inside each range
 partition, and shifted by the number of rows of the same group in earlier
 partitions. The offsets come from a small table with one row per partition
 and group.
+
+Range bounds come from a random sample, so the range-partitioned rows are
+checkpointed once: the row numbers and the per-partition counts must see the
+same partition of every row.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waferscope.session import materialize
+
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str = "pos",
               partitions: int | None = None) -> DataFrame:
@@ -23,8 +29,8 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
     group = list(group)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
-        "_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
+        "_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *group).orderBy(*order_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(local_w))
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
@@ -34,8 +40,11 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
         .drop("_pid", "_local", "_offset")
 
 
+IN_MEMORY_LIMIT = 2_000_000
+
+
 def grouped_quantiles(df: DataFrame, group: Sequence[str], value: str | Column,
-                      probs: Sequence[float]) -> DataFrame:
+                      probs: Sequence[float], in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     The ``p`` quantile of ``n`` sorted values sits at 0-based position
@@ -43,13 +52,21 @@ def grouped_quantiles(df: DataFrame, group: Sequence[str], value: str | Column,
     The values are ranked with ``positions`` (a distributed sort), and only the
     two order statistics each quantile needs are picked out by a join with a
     small table of target positions, so no group's values are ever held in
-    one task's memory. Returns ``group... , q`` with ``q`` in the order of ``probs``;
+    one task's memory. When the largest group is known to hold at most
+    ``in_memory_limit`` values (one small count job checks it), Spark's exact
+    ``percentile`` aggregate is used instead: the same result with fewer
+    stages. Returns ``group... , q`` with ``q`` in the order of ``probs``;
     groups without values are absent.
     """
     group = list(group)
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return vals.groupBy(*group).agg(F.array().cast("array<double>").alias("q")).where(F.lit(False))
+    if largest <= in_memory_limit:
+        return vals.groupBy(*group).agg(F.percentile("_v", [float(p) for p in probs]).alias("q"))
     specs = []
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("_n") - 1)

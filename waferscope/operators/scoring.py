@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from waferscope.functions.stats import agrees
 from waferscope.functions.weights import wafer_stat_weight
 from waferscope.operators.moments import multilevel_fits, normalize, stack_passes
+from waferscope.session import materialize
 
 NEUTRAL_REPORT = {
     "pval": 1.0, "r2": 0.0, "slope": 0.0,
@@ -133,12 +134,15 @@ def score_table(cells: DataFrame, keys: Sequence[str] = ("parameter",), module:
                 weight_of: Column | None = None) -> DataFrame:
     """The full v2 score table, one row per key.
 
+    The stacked pass fits (a few rows per key and level) are checkpointed
+    once, since the score, the classes and the split weights all read them.
+
     Columns: reported base-pass fits, ``class``, ``note``, ``base_score``,
     ``module_score``, ``period_score``, ``adj_score``, ``best_score``,
     ``w_module``, ``w_period``, ``score_unweighted`` and ``score``.
     """
     keys = list(keys)
-    fits = v2_pass_fits(cells, keys, module, period)
+    fits = materialize(v2_pass_fits(cells, keys, module, period))
     weights = v2_split_weights(keys, fits)
 
     def pick(pass_name: str, column: Column) -> Column:
