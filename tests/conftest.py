@@ -21,10 +21,8 @@ def spark():
 
     s = local_session(cores=4, shuffle_partitions=4, app="waferscope-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="waferscope-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    if not s.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waferscope-test-ckpt-"))
     yield s
     s.stop()
 

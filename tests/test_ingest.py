@@ -135,3 +135,22 @@ def test_upserts_are_idempotent(spark):
     later = spark.createDataFrame([("J4", "T1/C1", 9, "2026", "03", "03", "10", "S", "P")], landed.schema)
     rec2 = cat.upsert_recipes(later, types, cat.upsert_recipes(landed, types))
     assert {r["process_recipe"]: r["step_list"] for r in rec2.collect()}["P"] == [1]
+
+
+def test_rerun_hour_replaces_and_curation_skips_written_jids(spark, small_dir, tmp_path):
+    from waferscope.sources.tables import read_table, run_table
+
+    lake = str(tmp_path / "lake")
+    paths = ingest.land_all(spark, small_dir, lake)
+    first = ingest.read_raw_ticks(spark, paths["raw_ticks"]).count()
+    ingest.land_all(spark, small_dir, lake)
+    assert ingest.read_raw_ticks(spark, paths["raw_ticks"]).count() == first
+    out = str(tmp_path / "curated")
+    runs, types = run_table(spark, small_dir), read_table(spark, small_dir, "type_assignments")
+    p1 = ingest.curate(spark, paths["raw_ticks"], paths["sensor_snapshot"], runs, types, out)
+    n1 = ingest.read_cleaned(spark, p1["cleaned_ticks"]).count()
+    p2 = ingest.curate(spark, paths["raw_ticks"], paths["sensor_snapshot"], runs, types, out)
+    assert ingest.read_cleaned(spark, p2["cleaned_ticks"]).count() == n1
+    hours = [{"year": "1999", "month": "01", "day": "01", "hour": "00"}]
+    assert ingest.read_raw_ticks(spark, paths["raw_ticks"], hours).count() == 0
+    assert ingest.read_raw_ticks(spark, str(tmp_path / "absent")).count() == 0

@@ -30,6 +30,7 @@ from waferscope.functions.names import (
 from waferscope.operators import catalog as cat
 from waferscope.session import new_work_dir
 from waferscope.sources import archives as arc
+from waferscope.sources import lake as lake_io
 from waferscope.sources.tables import read_table, run_table
 
 PARTITIONS = ["year", "month", "day", "hour"]
@@ -144,16 +145,13 @@ def sensor_snapshot_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_snapshot(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Each chamber's cleaned sensor list per hour with runs, written partitioned by hour."""
     path = out_path or new_work_dir(spark, "sensor_snapshot")
-    (sensor_snapshot_frame(spark, data_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+    lake_io.write_run(sensor_snapshot_frame(spark, data_dir), path, lake_io.new_run_id(), PARTITIONS)
     return read_snapshot(spark, path).select("year", "month", "day", "hour", "chamber_id", "sensor_list")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A sensor-snapshot folder (partition values stay zero-padded strings); absent means empty."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    return lake_io.read_latest(spark, path, SNAPSHOT_SCHEMA, PARTITIONS)
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,24 +261,23 @@ def landed_ticks(unpack: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFra
     return landed, arc.rejects(unpack).unionByName(unmatched)
 
 
-def write_raw_ticks(landed: DataFrame, root: str) -> None:
-    """Write raw ticks partitioned by hour; a rerun replaces the hours it writes."""
-    (landed.select(*RAW_TICK_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(root))
+def write_raw_ticks(landed: DataFrame, root: str, run_id: str | None = None) -> None:
+    """Write raw ticks partitioned by hour as a new run; readers see each hour's latest run."""
+    lake_io.write_run(landed.select(*RAW_TICK_COLUMNS), root, run_id or lake_io.new_run_id(), PARTITIONS)
 
 
 def land_traces(spark: SparkSession, archives: DataFrame, runs: DataFrame, tree_df: DataFrame, groups: DataFrame,
                 lake: str) -> dict[str, str]:
     """Land archives into ``lake``: raw ticks, rejects and the per-chamber sensor snapshot."""
     unpack = arc.unpack_archives(archives).persist()
+    run_id = lake_io.new_run_id()
     try:
         landed, rejects = landed_ticks(unpack, runs)
         paths = {"raw_ticks": f"{lake}/raw_ticks", "rejects": f"{lake}/rejects", "sensor_snapshot": f"{lake}/sensor_snapshot"}
-        write_raw_ticks(landed, paths["raw_ticks"])
-        rejects.write.mode("overwrite").parquet(paths["rejects"])
+        write_raw_ticks(landed, paths["raw_ticks"], run_id)
+        lake_io.write_run(rejects, paths["rejects"], run_id)
         manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
-        (cat.sensor_snapshot(manifest).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(paths["sensor_snapshot"]))
+        lake_io.write_run(cat.sensor_snapshot(manifest), paths["sensor_snapshot"], run_id, PARTITIONS)
     finally:
         unpack.unpersist()
     return paths
@@ -293,17 +290,12 @@ def land_all(spark: SparkSession, data_dir: str, lake: str | None = None) -> dic
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return lake_io.exists(spark, path)
 
 
 def read_raw_ticks(spark: SparkSession, root: str, hours: list[dict] | None = None) -> DataFrame:
     """Raw ticks of the lake (optionally some hours); an absent lake or hour is no data."""
-    if not _exists(spark, root):
-        return spark.createDataFrame([], RAW_TICK_SCHEMA)
-    df = spark.read.schema(RAW_TICK_SCHEMA).parquet(root)
+    df = lake_io.read_latest(spark, root, RAW_TICK_SCHEMA, PARTITIONS)
     if hours:
         cond = F.lit(False)
         for h in hours:
@@ -368,13 +360,23 @@ def restrict_to_type(cleaned: DataFrame, type_structure: DataFrame) -> DataFrame
 
 
 def write_catalog(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write each catalog table as a new run of its folder; ``read_catalog`` reads the latest."""
+    run_id = lake_io.new_run_id()
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        lake_io.write_run(df, paths[name], run_id)
     return paths
 
 
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot of one catalog table."""
+    df = lake_io.read_latest_table(spark, path)
+    if df is None:
+        raise FileNotFoundError(f"no catalog snapshot under {path}")
+    return df
+
+
 def write_cleaned(cleaned: DataFrame, root: str, spark: SparkSession) -> None:
     """Append cleaned ticks per type and hour, skipping jids already written."""
     if _exists(spark, root):
@@ -391,7 +393,7 @@ def curate(spark: SparkSession, raw_root: str, snapshot_root: str, runs: DataFra
     tables = catalog_tables(landed, runs, types, snapshot)
     cat_root = f"{out}/catalog"
     paths = write_catalog(tables, cat_root)
-    written = {k: spark.read.parquet(v) for k, v in paths.items()}
+    written = {k: read_catalog(spark, v) for k, v in paths.items()}
     write_cleaned(cleaned_ticks(landed, runs, written), f"{out}/cleaned_ticks", spark)
     paths["cleaned_ticks"] = f"{out}/cleaned_ticks"
     return paths
@@ -415,12 +417,12 @@ def read_cleaned(spark: SparkSession, root: str, type_structure: DataFrame | Non
 def curate_trace_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and curate every hour; returns the cleaned ticks."""
     paths = curated(spark, data_dir)
-    return read_cleaned(spark, paths["cleaned_ticks"], spark.read.parquet(paths["equipment_type_structure"]))
+    return read_cleaned(spark, paths["cleaned_ticks"], read_catalog(spark, paths["equipment_type_structure"]))
 
 
 def _catalog_after_landing(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     paths = curated(spark, data_dir)
-    return {k: spark.read.parquet(v) for k, v in paths.items() if k != "cleaned_ticks"}
+    return {k: read_catalog(spark, v) for k, v in paths.items() if k != "cleaned_ticks"}
 
 
 def upsert_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +475,7 @@ def route_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_snapshot(spark, lake["sensor_snapshot"])
     paths = write_catalog(catalog_tables(landed, runs, read_table(spark, data_dir, "type_assignments"), snapshot),
                           f"{work}/catalog")
-    t = {k: spark.read.parquet(v) for k, v in paths.items()}
+    t = {k: read_catalog(spark, v) for k, v in paths.items()}
     routed = cat.route_ticks(_with_run_fields(landed, runs), t["equipment_structure"], t["equipment_type_structure"])
     return routed.select("jid", "sequence", "equipment_type_structure_name")
 
@@ -481,7 +483,7 @@ def route_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct sensors of each equipment type structure present among routed ticks."""
     paths = curated(spark, data_dir)
-    ts = spark.read.parquet(paths["equipment_type_structure"])
+    ts = read_catalog(spark, paths["equipment_type_structure"])
     present = read_cleaned(spark, paths["cleaned_ticks"]).select("equipment_type_structure_name").distinct()
     return present.join(ts.select(F.col("name").alias("equipment_type_structure_name"), "sensor_list"),
                         "equipment_type_structure_name").select(

@@ -205,7 +205,7 @@ def score_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_parameters(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Score every parameter against the target (v2) and write the score table as Parquet."""
     path = out_path or new_work_dir(spark, "score_table")
-    score_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    score_frame(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -35,21 +35,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors.
     """
     conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    root = None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        root = jdir.get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+        root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         root = tempfile.mkdtemp(prefix="waferscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not jdir_defined(spark):
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def jdir_defined(spark: SparkSession) -> bool:
+    return spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

@@ -6,9 +6,10 @@ runs the batch code through ``foreachBatch``:
 
 - progress is kept in the checkpoint, so a restart resumes after the last
   committed batch;
-- every output of batch ``N`` goes to ``.../batch_id=N/`` and is written with
-  overwrite, so replaying a batch (``foreachBatch`` is at-least-once) rewrites
-  the same files instead of adding copies;
+- every output of batch ``N`` goes to a new ``.../batch_id=N/attempt=<id>/``
+  folder and the attempt is committed with a marker once all its outputs are
+  written; readers take one committed attempt per batch, so replaying a batch
+  (``foreachBatch`` is at-least-once) neither adds copies nor deletes files;
 - a manifest of landed archive names makes re-sent archives land once: a
   batch skips names landed by any earlier batch;
 - ticks land in the partition of their run's start hour, however late the
@@ -29,53 +30,45 @@ from pyspark.sql import functions as F
 from waferscope.operators import catalog as cat
 from waferscope.plans import ingest as ig
 from waferscope.sources import archives as arc
+from waferscope.sources import lake as lake_io
 
 ARCHIVE_SCHEMA = ("archive_name string, tool_chamber string, hour_start timestamp_ntz, landed_at timestamp_ntz, "
                   "content binary")
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def _earlier(spark: SparkSession, base: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows of output ``name`` committed by batches before ``batch_id`` (empty when none)."""
+    return lake_io.read_committed(spark, base, f"{base}/{name}", schema, before=batch_id)
 
 
-def _earlier(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty when none)."""
-    if not ig._exists(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(f"{schema}, batch_id long").parquet(root)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, lake: str,
+               attempt: str) -> DataFrame:
+    """Land one micro-batch of archives as one attempt; returns this attempt's landed ticks.
 
-
-def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, lake: str) -> DataFrame:
-    """Land one micro-batch of archives; returns this batch's landed ticks (read back)."""
-    seen = _earlier(spark, f"{lake}/manifest", "archive_name string", batch_id)
+    The attempt is committed by the caller once everything it writes is in place.
+    """
+    seen = _earlier(spark, lake, "manifest", "archive_name string", batch_id)
     new = batch.dropDuplicates(["archive_name"]).join(seen, "archive_name", "left_anti")
     unpack = arc.unpack_archives(new).persist()
     try:
         landed, rejects = ig.landed_ticks(unpack, runs)
-        out = _batch_path(f"{lake}/raw_ticks", batch_id)
-        landed.select(*ig.RAW_TICK_COLUMNS).write.mode("overwrite").partitionBy(*ig.PARTITIONS).parquet(out)
-        rejects.write.mode("overwrite").parquet(_batch_path(f"{lake}/rejects", batch_id))
-        new.select("archive_name").write.mode("overwrite").parquet(_batch_path(f"{lake}/manifest", batch_id))
+        out = lake_io.write_attempt(landed.select(*ig.RAW_TICK_COLUMNS), f"{lake}/raw_ticks", batch_id, attempt,
+                                    ig.PARTITIONS)
+        lake_io.write_attempt(rejects, f"{lake}/rejects", batch_id, attempt)
+        lake_io.write_attempt(new.select("archive_name"), f"{lake}/manifest", batch_id, attempt)
     finally:
         unpack.unpersist()
     return spark.read.schema(ig.RAW_TICK_SCHEMA).parquet(out)
 
 
 def read_stream_ticks(spark: SparkSession, lake: str) -> DataFrame:
-    """All raw ticks landed by the stream."""
-    root = f"{lake}/raw_ticks"
-    if not ig._exists(spark, root):
-        return spark.createDataFrame([], ig.RAW_TICK_SCHEMA)
-    return spark.read.schema(f"{ig.RAW_TICK_SCHEMA}, batch_id long").parquet(root).select(*ig.RAW_TICK_COLUMNS)
+    """All raw ticks landed by committed stream batches."""
+    return lake_io.read_committed(spark, lake, f"{lake}/raw_ticks", ig.RAW_TICK_SCHEMA).select(*ig.RAW_TICK_COLUMNS)
 
 
 def read_stream_rejects(spark: SparkSession, lake: str) -> DataFrame:
-    root = f"{lake}/rejects"
-    schema = "archive_name string, tool_chamber string, reason string"
-    if not ig._exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id long").parquet(root).drop("batch_id")
+    return lake_io.read_committed(spark, lake, f"{lake}/rejects",
+                                  "archive_name string, tool_chamber string, reason string")
 
 
 def _run_stream(spark: SparkSession, source: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -95,11 +88,12 @@ def land_stream(spark: SparkSession, source: str, runs: DataFrame, tree_df: Data
                 lake: str, checkpoint: str, max_files: int | None = None) -> None:
     """Land archives from ``source`` as they arrive, into ``lake``."""
     manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
-    (cat.sensor_snapshot(manifest).write.mode("overwrite").partitionBy(*ig.PARTITIONS)
-     .parquet(f"{lake}/sensor_snapshot"))
+    lake_io.write_run(cat.sensor_snapshot(manifest), f"{lake}/sensor_snapshot", lake_io.new_run_id(), ig.PARTITIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_batch(spark, batch, batch_id, runs, lake)
+        attempt = lake_io.new_run_id()
+        land_batch(spark, batch, batch_id, runs, lake, attempt)
+        lake_io.commit_attempt(spark, lake, batch_id, attempt)
 
     _run_stream(spark, source, checkpoint, handle, max_files)
 
@@ -108,57 +102,52 @@ CATALOG_NAMES = ["equipment", "chamber", "recipe", "wafer_operation_log", "equip
                  "equipment_type_structure"]
 
 
-def _latest_catalog(spark: SparkSession, root: str, batch_id: int) -> dict[str, DataFrame] | None:
-    """The catalog snapshot written by the latest batch before ``batch_id``."""
-    base = f"{root}/equipment"
-    if not ig._exists(spark, base):
-        return None
-    ids = [r["batch_id"] for r in spark.read.parquet(base).select("batch_id").distinct().collect()
-           if r["batch_id"] < batch_id]
-    if not ids:
+def _latest_catalog(spark: SparkSession, out: str, batch_id: int) -> dict[str, DataFrame] | None:
+    """The catalog snapshot of the latest committed batch before ``batch_id``."""
+    chosen = lake_io.committed(spark, out).where(F.col("batch_id") < batch_id).orderBy(
+        F.col("batch_id").desc()).first()
+    if chosen is None:
         return None
-    last = max(ids)
-    return {n: spark.read.parquet(_batch_path(f"{root}/{n}", last)) for n in CATALOG_NAMES}
+    b, a = chosen["batch_id"], chosen["attempt"]
+    return {n: spark.read.parquet(f"{out}/catalog/{n}/batch_id={b}/attempt={a}") for n in CATALOG_NAMES}
 
 
 def curate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, types: DataFrame,
-                 out: str) -> None:
-    """Land one micro-batch, apply it to the catalog and write its cleaned ticks."""
+                 out: str, attempt: str) -> None:
+    """Land one micro-batch, apply it to the catalog and write its cleaned ticks, as one attempt."""
     lake = f"{out}/lake"
-    landed = land_batch(spark, batch, batch_id, runs, lake)
+    landed = land_batch(spark, batch, batch_id, runs, lake, attempt)
     snapshot = ig.read_snapshot(spark, f"{lake}/sensor_snapshot")
-    old = _latest_catalog(spark, f"{out}/catalog", batch_id)
+    old = _latest_catalog(spark, out, batch_id)
     tables = ig.catalog_tables(landed, runs, types, snapshot, old)
     written = {}
     for name in CATALOG_NAMES:
-        path = _batch_path(f"{out}/catalog/{name}", batch_id)
-        tables[name].write.mode("overwrite").parquet(path)
+        path = lake_io.write_attempt(tables[name], f"{out}/catalog/{name}", batch_id, attempt)
         written[name] = spark.read.parquet(path)
     cleaned = ig.cleaned_ticks(landed, runs, written)
-    done = _earlier(spark, f"{out}/cleaned_ticks", ig.CLEAN_TICK_SCHEMA, batch_id).select("jid").distinct()
-    (cleaned.join(done, "jid", "left_anti").write.mode("overwrite")
-     .partitionBy("equipment_type_structure_name", *ig.PARTITIONS)
-     .parquet(_batch_path(f"{out}/cleaned_ticks", batch_id)))
+    done = _earlier(spark, out, "cleaned_ticks", ig.CLEAN_TICK_SCHEMA, batch_id).select("jid").distinct()
+    lake_io.write_attempt(cleaned.join(done, "jid", "left_anti"), f"{out}/cleaned_ticks", batch_id, attempt,
+                          ["equipment_type_structure_name", *ig.PARTITIONS])
 
 
 def curate_stream(spark: SparkSession, source: str, runs: DataFrame, tree_df: DataFrame, groups: DataFrame,
                   types: DataFrame, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Land and curate archives from ``source`` as they arrive, into ``out``."""
     manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
-    (cat.sensor_snapshot(manifest).write.mode("overwrite").partitionBy(*ig.PARTITIONS)
-     .parquet(f"{out}/lake/sensor_snapshot"))
+    lake_io.write_run(cat.sensor_snapshot(manifest), f"{out}/lake/sensor_snapshot", lake_io.new_run_id(),
+                      ig.PARTITIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        curate_batch(spark, batch, batch_id, runs, types, out)
+        attempt = lake_io.new_run_id()
+        curate_batch(spark, batch, batch_id, runs, types, out, attempt)
+        lake_io.commit_attempt(spark, f"{out}/lake", batch_id, attempt)
+        lake_io.commit_attempt(spark, out, batch_id, attempt)
 
     _run_stream(spark, source, checkpoint, handle, max_files)
 
 
 def read_stream_cleaned(spark: SparkSession, out: str) -> DataFrame:
-    """Cleaned ticks of all batches, narrowed to the latest type sensor lists."""
-    root = f"{out}/cleaned_ticks"
-    if not ig._exists(spark, root):
-        return spark.createDataFrame([], ig.CLEAN_TICK_SCHEMA).select(*ig.CLEAN_TICK_COLUMNS)
-    df = spark.read.schema(f"{ig.CLEAN_TICK_SCHEMA}, batch_id long").parquet(root).select(*ig.CLEAN_TICK_COLUMNS)
-    latest = _latest_catalog(spark, f"{out}/catalog", 1 << 62)
+    """Cleaned ticks of all committed batches, narrowed to the latest type sensor lists."""
+    df = lake_io.read_committed(spark, out, f"{out}/cleaned_ticks", ig.CLEAN_TICK_SCHEMA).select(*ig.CLEAN_TICK_COLUMNS)
+    latest = _latest_catalog(spark, out, 1 << 62)
     return ig.restrict_to_type(df, latest["equipment_type_structure"]) if latest else df
