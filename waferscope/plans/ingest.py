@@ -184,17 +184,19 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_trace_names(spark: SparkSession, data_dir: str, wafer_tag: str = "EQ") -> DataFrame:
     """Start time, job, wafer, load port and slot recovered from each distinct member name."""
-    members = arc.ticks(unpacked(spark, data_dir)).select("member").distinct()
+    members = arc.members(unpacked(spark, data_dir)).select("member").distinct()
     parts = parse_trace_name(F.col("member"), wafer_tag)
     return members.select("member", *[c.alias(n) for n, c in parts.items()])
 
 
 def drop_empty_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace member: tick lines, ticks with a sensor value, and ticks dropped as empty."""
-    t = arc.ticks(unpacked(spark, data_dir))
-    g = t.groupBy("archive_name", "member").agg(
+    u = unpacked(spark, data_dir)
+    g = arc.ticks(u).groupBy("archive_name", "member").agg(
         F.count(F.lit(1)).alias("ticks"), F.count_if(F.size("sensors") > 0).alias("kept"))
-    return g.select("archive_name", "member", "ticks", "kept", (F.col("ticks") - F.col("kept")).alias("dropped"))
+    m = arc.members(u).select("archive_name", "member").join(g, ["archive_name", "member"], "left")
+    ticks, kept = F.coalesce("ticks", F.lit(0)), F.coalesce("kept", F.lit(0))
+    return m.select("archive_name", "member", ticks.alias("ticks"), kept.alias("kept"), (ticks - kept).alias("dropped"))
 
 
 def normalize_sensor_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +257,7 @@ def landed_ticks(unpack: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFra
         "jid", F.col("run_module").alias("tool_chamber"), "file_name", "time", "step", "sequence",
         F.transform_keys("sensors", lambda k, v: clean_sensor_name(k)).alias("sensors"),
         *[c.alias(n) for n, c in parts.items()])
-    members = t.select("archive_name", "tool_chamber", "member").distinct()
+    members = arc.members(unpack)
     unmatched = members.join(r, members["member"] == r["file_name"], "left_anti").select(
         "archive_name", "tool_chamber", F.concat(F.lit("no run for member "), F.col("member")).alias("reason"))
     return landed, arc.rejects(unpack).unionByName(unmatched)

@@ -45,7 +45,7 @@ def _integer(text: str) -> int | None:
 
 
 def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAMBLE_LINES) -> list[dict]:
-    """Rows for one archive: one ``tick`` row per tick line of each CSV member, or one ``reject`` row."""
+    """Rows for one archive: a ``member`` row per CSV member and a ``tick`` row per tick line, or one ``reject`` row."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         infos = zf.infolist()
@@ -59,6 +59,8 @@ def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAM
                  "step": None, "sequence": None, "sensors": None, "reason": f"unreadable archive: {type(exc).__name__}"}]
     rows = []
     for member, text in texts:
+        rows.append({"kind": "member", "archive_name": name, "tool_chamber": module, "member": member, "time": None,
+                     "step": None, "sequence": None, "sensors": None, "reason": None})
         lines = text.splitlines()
         if len(lines) <= preamble:
             continue
@@ -84,7 +86,7 @@ def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAM
 def unpack_archives(archives: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
     """Unpack ``(archive_name, tool_chamber, content)`` rows; identical re-sent archives count once.
 
-    Output (``UNPACKED_SCHEMA``): ``kind`` is ``tick`` or ``reject``.
+    Output (``UNPACKED_SCHEMA``): ``kind`` is ``member``, ``tick`` or ``reject``.
     """
     ship_package(archives.sparkSession)
     columns = ["kind", "archive_name", "tool_chamber", "member", "time", "step", "sequence", "sensors", "reason"]
@@ -119,6 +121,11 @@ def ticks(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("kind") == "tick").drop("kind", "reason")
 
 
+def members(unpacked: DataFrame) -> DataFrame:
+    """One row per CSV member of each readable archive (the later one when a name repeats)."""
+    return unpacked.where(F.col("kind") == "member").select("archive_name", "tool_chamber", "member")
+
+
 def rejects(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("kind") == "reject").select("archive_name", "tool_chamber", "reason")
 
