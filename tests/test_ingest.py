@@ -154,3 +154,31 @@ def test_rerun_hour_replaces_and_curation_skips_written_jids(spark, small_dir, t
     hours = [{"year": "1999", "month": "01", "day": "01", "hour": "00"}]
     assert ingest.read_raw_ticks(spark, paths["raw_ticks"], hours).count() == 0
     assert ingest.read_raw_ticks(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_archive_files_source_matches_table(spark, tmp_path):
+    folder = tmp_path / "zips"
+    folder.mkdir()
+    rows = _archives(spark).dropDuplicates(["archive_name"]).collect()
+    for r in rows:
+        (folder / r["archive_name"]).write_bytes(bytes(r["content"]))
+    from_files = arc.unpack_archives(arc.read_archive_files(spark, str(folder)))
+    from_table = arc.unpack_archives(_archives(spark))
+    cols = ["archive_name", "member", "sequence", "time", "step"]
+    assert sorted(map(tuple, arc.ticks(from_files).select(*cols).collect())) == sorted(
+        map(tuple, arc.ticks(from_table).select(*cols).collect()))
+    assert [r["archive_name"] for r in arc.rejects(from_files).collect()] == ["c_bad.zip"]
+
+
+def test_table_helpers(spark, tmp_path):
+    from waferscope.sources.tables import drop_null_columns, read_wafer_csv, union_frames
+
+    path = tmp_path / "wafers.csv"
+    path.write_text("Carrier ID,Wafer ID,Step1_P_Avg,empty\nL1,W1,1.5,\nL1,W2,NaN,\n")
+    df = read_wafer_csv(spark, str(path), "`Carrier ID` string, `Wafer ID` string, Step1_P_Avg double, empty double")
+    assert [r["Step1_P_Avg"] for r in df.orderBy("`Wafer ID`").collect()] == [1.5, None]
+    assert drop_null_columns(df).columns == ["Carrier ID", "Wafer ID", "Step1_P_Avg"]
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([(2, 3.0)], "k int, b double")
+    u = union_frames([a, b, a])
+    assert u.count() == 3 and set(u.columns) == {"k", "a", "b"}

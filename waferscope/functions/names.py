@@ -21,17 +21,6 @@ def clean_sensor_name(c: Column) -> Column:
     return F.regexp_replace(s, r"_+$", "")
 
 
-def clean_sensor_name_py(name: str) -> str:
-    """The same rule in plain Python, for cleaning header names inside tasks."""
-    import re
-
-    s = re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name)
-    s = s.lower().replace("@", "_set")
-    s = re.sub(r"[ \-.()\[\]]", "_", s)
-    s = re.sub(r"_{2,}", "_", s)
-    return re.sub(r"_+$", "", s)
-
-
 def clean_header(c: Column) -> Column:
     """Header to a plain lower-case name: keep ASCII letters, digits, whitespace and ``/``; space to ``_``."""
     s = F.regexp_replace(c, r"[^A-Za-z0-9\s/]", "")

@@ -206,11 +206,3 @@ def multilevel_fits(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[st
         "wl_x_constant": is_constant(_c("SW2"), _c("TNX"), xsc),
         "lot_x_constant": is_constant(_c("LXX"), _c("LN"), xsc),
     })
-
-
-def count_levels(cells: DataFrame, keys: Sequence[str], factor: str, require_x: bool = False) -> DataFrame:
-    """Distinct non-NULL levels of a factor per key (optionally only levels with x)."""
-    c = cells.where(_c(factor).isNotNull())
-    if require_x:
-        c = c.where(_c("nx") > 0)
-    return c.groupBy(*keys).agg(F.count_distinct(factor).alias("levels"))

@@ -53,13 +53,6 @@ def read_latest(spark: SparkSession, root: str, schema: str, partitions: Sequenc
     return data.join(latest, [*partitions, "run"], "left_semi").drop("run")
 
 
-def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of every run of ``root``."""
-    if not exists(spark, f"{root}/_index"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, run string").parquet(root).drop("run")
-
-
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the latest run written under ``root`` (None when there is none)."""
     if not exists(spark, f"{root}/_index"):
