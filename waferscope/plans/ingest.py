@@ -203,7 +203,7 @@ def normalize_sensor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw sensor names (catalog members and trace headers) with their lake names."""
     catalog_names = cat.flatten_sensor_catalog(read_table(spark, data_dir, "sensor_groups")).select(
         F.explode("sensors").alias("s")).select(F.col("s.name").alias("raw"))
-    trace_names = arc.sensor_readings(unpacked(spark, data_dir)).select(F.col("sensor").alias("raw"))
+    trace_names = arc.header_sensors(unpacked(spark, data_dir)).select(F.col("sensor").alias("raw"))
     raw = catalog_names.unionByName(trace_names).where(F.col("raw").isNotNull()).distinct()
     return raw.select("raw", clean_sensor_name(F.col("raw")).alias("cleaned"))
 

@@ -59,13 +59,14 @@ def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAM
                  "step": None, "sequence": None, "sensors": None, "reason": f"unreadable archive: {type(exc).__name__}"}]
     rows = []
     for member, text in texts:
-        rows.append({"kind": "member", "archive_name": name, "tool_chamber": module, "member": member, "time": None,
-                     "step": None, "sequence": None, "sensors": None, "reason": None})
         lines = text.splitlines()
+        header = lines[preamble].split(",") if len(lines) > preamble else []
+        sensors = header[3:]
+        # the member row lists the header's sensor names (values left empty)
+        rows.append({"kind": "member", "archive_name": name, "tool_chamber": module, "member": member, "time": None,
+                     "step": None, "sequence": None, "sensors": {s: None for s in sensors}, "reason": None})
         if len(lines) <= preamble:
             continue
-        header = lines[preamble].split(",")
-        sensors = header[3:]
         for line in lines[preamble + 1:]:
             if not line.strip():
                 continue
@@ -126,6 +127,12 @@ def members(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("kind") == "member").select("archive_name", "tool_chamber", "member")
 
 
+def header_sensors(unpacked: DataFrame) -> DataFrame:
+    """Sensor names as written in each member's header, whether or not they hold values."""
+    return unpacked.where(F.col("kind") == "member").select(
+        "archive_name", "member", F.explode(F.map_keys("sensors")).alias("sensor"))
+
+
 def rejects(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("kind") == "reject").select("archive_name", "tool_chamber", "reason")
 
