@@ -90,3 +90,28 @@ def test_moment_rollup_matches_direct_fits(spark):
     assert fits["wl_slope"] == pytest.approx(np.polyfit(wl["wx"], wl["wy"], 1)[0], rel=1e-9)
     assert fits["sigma_w"] == pytest.approx(m["wx"].dropna().std(ddof=1), rel=1e-9)
     assert fits["sigma_l"] == pytest.approx(pdf.groupby("lot")["x"].mean().dropna().std(ddof=1), rel=1e-9)
+
+
+def test_sorted_quantiles_equal_in_memory_quantiles(spark):
+    import datetime as dt
+
+    from waferscope.operators.ranking import grouped_quantiles
+
+    rng = random.Random(11)
+    rows = [("hot" if rng.random() < 0.5 else f"g{rng.randrange(4)}", float(rng.randrange(40)) if rng.random() > 0.05
+             else None) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    fast = {r["g"]: r["q"] for r in grouped_quantiles(df, ["g"], "v", probs).collect()}
+    exact = {r["g"]: r["q"] for r in grouped_quantiles(df, ["g"], "v", probs, in_memory_limit=0).collect()}
+    assert fast.keys() == exact.keys()
+    for k in fast:
+        assert exact[k] == pytest.approx(fast[k])
+    whole = grouped_quantiles(df, [], "v", probs, in_memory_limit=0).first()["q"]
+    assert whole == pytest.approx(grouped_quantiles(df, [], "v", probs).first()["q"])
+    t0 = dt.datetime(2026, 3, 2)
+    times = spark.createDataFrame([(f"g{i % 3}", t0 + dt.timedelta(minutes=rng.randrange(500)), i) for i in range(600)],
+                                  "g string, t timestamp_ntz, id int")
+    got = {r["id"]: r["pos"] for r in positions(times, ["g"], ["t", "id"], partitions=5).collect()}
+    w = Window.partitionBy("g").orderBy("t", "id")
+    assert got == {r["id"]: r["pos"] for r in times.withColumn("pos", F.row_number().over(w)).collect()}

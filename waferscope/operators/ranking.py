@@ -1,16 +1,18 @@
 """Exact row positions within groups without gathering a group in one task.
 
 A window ``row_number() over (partition by g order by o)`` sends each group to
-one task, which fails when one group holds a large share of the rows. Here the
-rows are range-partitioned on ``(g, o)`` (Spark samples the key distribution,
-so a hot group is spread over many tasks), numbered inside each range
-partition, and shifted by the number of rows of the same group in earlier
-partitions. The offsets come from a small table with one row per partition
-and group.
-
-Range bounds come from a random sample, so the range-partitioned rows are
-checkpointed once: the row numbers and the per-partition counts must see the
-same partition of every row.
+one task, which fails when one group holds a large share of the rows. Here
+each group's rows are cut into value buckets of its first order column, with
+bucket bounds taken from approximate per-group quantiles. The bounds are
+collected once (a few numbers per group), so the bucket of a row is a fixed
+function of the row and every branch of the plan sees the same buckets. Rows
+are numbered inside each (group, bucket) and shifted by the number of rows of
+the same group in lower buckets, from a small table with one row per group
+and bucket. A hot group is spread over as many tasks as it has buckets.
+
+When the first order column is not numeric (or a timestamp), the rows are
+range-partitioned instead and that partitioning is checkpointed once, since
+range bounds come from a random sample.
 """
 
 from __future__ import annotations
@@ -19,25 +21,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from waferscope.functions.names import ntz_micros
 from waferscope.session import materialize
 
+NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def _sort_key(df: DataFrame, name: str) -> Column | None:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, NUMERIC):
+        return F.col(name).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return ntz_micros(F.col(name)).cast("double")
+    return None
+
+
+def _offsets(counted: DataFrame, group: list[str], unit: str) -> DataFrame:
+    before = Window.partitionBy(*group).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+
 
-def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str = "pos",
+def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str = "pos",
               partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row in its group, by ``order`` (ties broken by ``order`` only)."""
     group = list(group)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
-        "_pid", F.spark_partition_id()))
-    local_w = Window.partitionBy("_pid", *group).orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local_w))
-    counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return numbered.join(offsets, ["_pid", *group]).withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_pid", "_local", "_offset")
+    order_cols = [F.col(o) for o in order]
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = _sort_key(df, order[0])
+    if key is None:
+        ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
+            "_unit", F.spark_partition_id()))
+        local_w = Window.partitionBy("_unit", *group).orderBy(*order_cols)
+        numbered = ranged.withColumn("_local", F.row_number().over(local_w))
+        counts = ranged.groupBy("_unit", *group).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        probs = [i / n for i in range(1, n)] or [0.5]
+        keyed = df.withColumn("_key", key)
+        rows = keyed.groupBy(*group).agg(F.percentile_approx("_key", probs, 10000).alias("_bounds")).collect()
+        if group:
+            schema = T.StructType([*[df.schema[g] for g in group],
+                                   T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
+            bounds = spark.createDataFrame([tuple(r) for r in rows], schema)
+            # one row per group, collected above, so its size is known
+            joined = keyed.join(F.broadcast(bounds), group, "left")
+        else:
+            edges = rows[0]["_bounds"] if rows and rows[0]["_bounds"] is not None else []
+            joined = keyed.withColumn("_bounds", F.array(*[F.lit(float(b)) for b in edges]).cast("array<double>"))
+        bucket = F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(
+            F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < F.col("_key"))))
+        bucketed = joined.withColumn("_unit", bucket).drop("_key", "_bounds")
+        local_w = Window.partitionBy(*group, "_unit").orderBy(*order_cols)
+        numbered = bucketed.withColumn("_local", F.row_number().over(local_w))
+        counts = bucketed.groupBy(*group, "_unit").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = _offsets(counts, group, "_unit")
+    return numbered.join(offsets, [*group, "_unit"]).withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("long")).drop("_unit", "_local", "_offset")
 
 
 IN_MEMORY_LIMIT = 2_000_000
