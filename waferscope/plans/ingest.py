@@ -291,6 +291,40 @@ def land_all(spark: SparkSession, data_dir: str, lake: str | None = None) -> dic
                        tree(spark, data_dir), read_table(spark, data_dir, "sensor_groups"), lake)
 
 
+INGEST_INPUTS = ["trace_archives", "run_list", "equipment_tree", "sensor_groups", "type_assignments"]
+_DONE: dict[tuple, dict[str, str]] = {}
+
+
+def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of every input table (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in INGEST_INPUTS:
+        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            parts.append((name, fs.getFileStatus(p).getModificationTime(), fs.getContentSummary(p).getLength()))
+    return tuple(parts)
+
+
+def _once(spark: SparkSession, data_dir: str, what: str, make) -> dict[str, str]:
+    """Run ``make`` once per application, data folder and input state; later calls reuse its output folders.
+
+    Outputs are write-once folders, so a reused result is exactly what the
+    first call wrote; any change to an input table's files starts a new run.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, what, _inputs_fingerprint(spark, data_dir))
+    if key not in _DONE:
+        _DONE[key] = make()
+    return _DONE[key]
+
+
+def landed_lake(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The lake of all landed archives of ``data_dir`` (landed once per input state)."""
+    return _once(spark, data_dir, "lake", lambda: land_all(spark, data_dir))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return lake_io.exists(spark, path)
 
@@ -309,7 +343,7 @@ def read_raw_ticks(spark: SparkSession, root: str, hours: list[dict] | None = No
 
 def land_trace_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every hour's traces; returns the raw tick lake."""
-    paths = land_all(spark, data_dir)
+    paths = landed_lake(spark, data_dir)
     return read_raw_ticks(spark, paths["raw_ticks"])
 
 
@@ -402,10 +436,13 @@ def curate(spark: SparkSession, raw_root: str, snapshot_root: str, runs: DataFra
 
 
 def curated(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    work = new_work_dir(spark, "curate")
-    lake = land_all(spark, data_dir, f"{work}/lake")
-    return curate(spark, lake["raw_ticks"], lake["sensor_snapshot"], run_table(spark, data_dir),
-                  read_table(spark, data_dir, "type_assignments"), work)
+    """Catalog and cleaned ticks from the landed lake (curated once per input state)."""
+    def make() -> dict[str, str]:
+        lake = landed_lake(spark, data_dir)
+        return curate(spark, lake["raw_ticks"], lake["sensor_snapshot"], run_table(spark, data_dir),
+                      read_table(spark, data_dir, "type_assignments"), new_work_dir(spark, "curate"))
+
+    return _once(spark, data_dir, "curated", make)
 
 
 def read_cleaned(spark: SparkSession, root: str, type_structure: DataFrame | None = None) -> DataFrame:
@@ -434,7 +471,7 @@ def upsert_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_chambers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chamber table after all hours, with each chamber's latest snapshot sensor list."""
-    lake = land_all(spark, data_dir)
+    lake = landed_lake(spark, data_dir)
     landed = read_raw_ticks(spark, lake["raw_ticks"])
     snapshot = read_snapshot(spark, lake["sensor_snapshot"])
     return cat.upsert_chambers(landed, read_table(spark, data_dir, "type_assignments"), snapshot).select(
@@ -470,15 +507,12 @@ def upsert_type_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed ticks with their equipment type structure name; untyped ticks drop out."""
-    work = new_work_dir(spark, "route")
-    lake = land_all(spark, data_dir, f"{work}/lake")
-    runs = run_table(spark, data_dir)
+    lake = landed_lake(spark, data_dir)
+    paths = curated(spark, data_dir)
     landed = read_raw_ticks(spark, lake["raw_ticks"])
-    snapshot = read_snapshot(spark, lake["sensor_snapshot"])
-    paths = write_catalog(catalog_tables(landed, runs, read_table(spark, data_dir, "type_assignments"), snapshot),
-                          f"{work}/catalog")
-    t = {k: read_catalog(spark, v) for k, v in paths.items()}
-    routed = cat.route_ticks(_with_run_fields(landed, runs), t["equipment_structure"], t["equipment_type_structure"])
+    routed = cat.route_ticks(_with_run_fields(landed, run_table(spark, data_dir)),
+                             read_catalog(spark, paths["equipment_structure"]),
+                             read_catalog(spark, paths["equipment_type_structure"]))
     return routed.select("jid", "sequence", "equipment_type_structure_name")
 
 
