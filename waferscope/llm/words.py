@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-_SPACE = re.compile(rb"[\x20\x09-\x0d]")
+SPACE = re.compile(rb"[\x20\x09-\x0d]")
 _PIECE_BYTES = 1 << 20
 _REMEMBERED = 400_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -37,7 +37,7 @@ def pieces(data: bytes) -> Iterator[bytes]:
     """``data`` in pieces of about a megabyte that never cut a word."""
     start = 0
     while start < len(data):
-        cut = _SPACE.search(data, start + _PIECE_BYTES) if len(data) - start > _PIECE_BYTES else None
+        cut = SPACE.search(data, start + _PIECE_BYTES) if len(data) - start > _PIECE_BYTES else None
         end = cut.start() if cut else len(data)
         yield data[start:end]
         start = end
