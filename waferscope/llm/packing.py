@@ -3,8 +3,8 @@
 Each document becomes token ids and an end mark. Whole sequences are cut off long
 documents; the rests are dealt to windows by the Karmarkar-Karp method: partial
 partitions are merged so that the fullest window of one meets the emptiest of the
-other, which leaves windows of nearly equal size. If one exceeds the capacity,
-the number of windows rises and the rests are dealt anew.
+other, which leaves windows of nearly equal size. What exceeds a window's capacity
+is cut off to fill gaps elsewhere, and the number of windows rises for the remainder.
 
 Each task packs its own documents, a bounded block at a time, so tokens are
 never shuffled.
@@ -75,8 +75,8 @@ class WordEncoder:
         return b"".join(parts)
 
 
-def deal(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
-    """Karmarkar-Karp differencing: the window of each size, and the largest sum.
+def deal(sizes: np.ndarray, windows: int) -> np.ndarray:
+    """Karmarkar-Karp differencing: the window of each size.
 
     A partition is its window sums in descending order with a node per window;
     nodes form a tree whose leaves are the sizes. Sums of zero are left out.
@@ -102,22 +102,43 @@ def deal(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
         order = np.argsort(-sums, kind="stable")
         sums, nodes = sums[order], nodes[order]
         heapq.heappush(heap, (-int(sums[0] - (sums[-1] if len(sums) == windows else 0)), key, sums, nodes))
-    _, _, sums, nodes = heap[0]
+    _, _, _, nodes = heap[0]
     window = np.full(2 * n, -1)
     window[nodes] = np.arange(len(nodes))
     for node in range(made - 1, n - 1, -1):
         window[left[node]] = window[right[node]] = window[node]
-    return window[:n], int(sums[0])
+    return window[:n]
 
 
-def dealt(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each size, none of which exceeds ``capacity``, with as few windows as the method manages."""
-    windows = max(1, -(-int(sizes.sum()) // capacity))
-    while True:
-        window, most = deal(sizes, windows)
-        if most <= capacity:
-            return window
-        windows += max(1, windows // 200)
+def placed(sizes: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """Pieces (item, start, length, window, offset) that put all sizes, each below ``capacity``, into windows.
+
+    The items are dealt to as many windows as they can fill. What exceeds a
+    window is cut off and fills the gaps of others, and the rest of it raises
+    the number of windows by one.
+    """
+    windows = max(1, int(sizes.sum()) // capacity)
+    used = np.zeros(windows + 1, np.int64)
+    pieces, cut = [], []
+    for item, window in enumerate(deal(sizes, windows).tolist()):
+        size = int(sizes[item])
+        length = min(size, capacity - int(used[window]))
+        if length:
+            pieces.append((item, 0, length, window, int(used[window])))
+            used[window] += length
+        if length < size:
+            cut.append((item, length, size - length))
+    gaps = iter(np.flatnonzero(used < capacity).tolist())
+    window = next(gaps)
+    for item, start, length in cut:
+        while length:
+            if used[window] == capacity:
+                window = next(gaps)
+            part = min(length, capacity - int(used[window]))
+            pieces.append((item, start, part, window, int(used[window])))
+            used[window] += part
+            start, length = start + part, length - part
+    return pieces
 
 
 def _packed(path: str, end_id: int, capacity: int):
@@ -125,29 +146,27 @@ def _packed(path: str, end_id: int, capacity: int):
 
     def block(ids: list, tokens: list[bytes], first: int, id_type: pa.DataType) -> tuple[Iterator[pa.RecordBatch], int]:
         """Pieces of the held documents in new sequences that are numbered from ``first``."""
-        rests = np.array([len(t) // 4 % capacity for t in tokens])
+        totals = np.array([len(data) // 4 for data in tokens])
+        pieces = [(k, start, capacity, first + i, 0) for i, (k, start) in enumerate(
+            (k, start) for k in np.flatnonzero(totals >= capacity).tolist() for start in range(0, int(totals[k]) - capacity + 1, capacity))]
+        first += len(pieces)
+        rests = totals % capacity
         some = np.flatnonzero(rests)
-        window = np.full(len(tokens), -1)
         if len(some):
-            window[some] = dealt(rests[some], capacity)
-        used = np.zeros(window.max(initial=-1) + 1, np.int64)
-        following = first + len(used)
-        rows = []
-        for k, data in enumerate(tokens):
-            total = len(data) // 4
-            for start in range(0, total, capacity):
-                length = min(capacity, total - start)
-                if length == capacity:
-                    place, offset = following, 0
-                    following += 1
-                else:
-                    place, offset = first + int(window[k]), int(used[window[k]])
-                    used[window[k]] += length
-                rows.append((ids[k], start, length, total, place, offset, data[4 * start : 4 * (start + length)]))
+            for item, start, length, window, offset in placed(rests[some], capacity):
+                k = int(some[item])
+                pieces.append((k, int(totals[k] - rests[k]) + start, length, first + window, offset))
+            first += int(rests.sum()) // capacity + 1
         kinds = [id_type, *[pa.int64()] * 5, pa.binary()]
         names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
-        return (pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 2000], strict=True), kinds, strict=True)], names=names)
-                for i in range(0, len(rows), 2000)), following
+
+        def made() -> Iterator[pa.RecordBatch]:
+            for i in range(0, len(pieces), 2000):
+                rows = [(ids[k], start, length, int(totals[k]), sequence, offset, tokens[k][4 * start : 4 * (start + length)])
+                        for k, start, length, sequence, offset in pieces[i : i + 2000]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+        return made(), first
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(path)
