@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from waferscope.session import ship_package
 #: Tokens that a task holds before it packs them.
 BLOCK_TOKENS = 2_000_000
 _PIECE_CHARS = 1 << 20
-_REMEMBERED = 500_000
-_MARK = "\x01"
+_REMEMBERED = 2_000_000
+#: Marks that often follow a word.
+_MARKS = ".,;:!?*%#$&|"
 
 
 class WordEncoder:
@@ -42,21 +44,33 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        (self.mark,) = self._ids(_MARK)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words together, a mark between them."""
-        plain = [word for word in words if _MARK not in word]
-        self.known.update((word, np.array(self._ids(word), "<u4").tobytes()) for word in words if _MARK in word)
-        if plain:
-            ids = np.array(self._ids(f" {_MARK} ".join(plain)), "<u4")
-            ends = np.flatnonzero(ids == self.mark)
-            for word, start, end in zip(plain, [0, *(ends + 1)], [*ends, len(ids)], strict=True):
-                self.known[word] = ids[start:end].tobytes()
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words: of most, the letters and the marks after them apart, as the vocabulary splits there."""
+        split, rare = {}, []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            lower = letters.lower()
+            if lower.isalpha() and "\u03a3" not in letters:
+                split[word] = lower, word[len(letters) :]
+            else:
+                rare.append(word)
+        rare += {marks for _, marks in split.values()}.difference(self.known)
+        self.known.update((word, np.array(self._ids(word), "<u4").tobytes()) for word in rare)
+        new = list({letters for letters, _ in split.values()}.difference(self.letters))
+        if new:
+            # A run of letters is one word to the vocabulary, and each word's last token is marked as such.
+            ids = np.array(self._ids(" ".join(new)), "<u4")
+            ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            self.letters.update((letters, ids[start:end].tobytes()) for letters, start, end in zip(new, [0, *ends], ends, strict=False))
+        self.known.update((word, self.letters[letters] + self.known[marks]) for word, (letters, marks) in split.items())
 
     def encode(self, text: str) -> bytes:
         parts, start = [], 0
@@ -64,17 +78,33 @@ class WordEncoder:
             cut = text.find(" ", start + _PIECE_CHARS)
             end = cut if cut >= 0 else len(text)
             words = text[start:end].replace("\n", " ").split(" ")
-            new = set(words).difference(self.known)
-            if new:
-                if len(self.known) > _REMEMBERED:
-                    self.known.clear()
-                    new = set(words)
-                self._learn(sorted(new))
-            parts += map(self.known.__getitem__, words)
+            if len(self.known) + len(self.letters) > _REMEMBERED:
+                self.known.clear()
+                self.letters.clear()
+            ids = list(map(self.known.get, words))
+            gaps, at = [], -1
+            with suppress(ValueError):
+                while True:
+                    gaps.append(at := ids.index(None, at + 1))
+            if gaps:
+                self._learn({words[k] for k in gaps})
+                for k in gaps:
+                    ids[k] = self.known[words[k]]
+            parts += ids
             start = end
         return b"".join(parts)
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, which all tasks of a process share with the words it knows."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
+
+
 def deal(sizes: np.ndarray, windows: int) -> np.ndarray:
     """Karmarkar-Karp differencing: the window of each size.
 
@@ -169,14 +199,14 @@ def _packed(path: str, end_id: int, capacity: int):
         return made(), first
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encode = encoder(path).encode
         following = TaskContext.get().partitionId() << 40
         ids, tokens, held, kind = [], [], 0, pa.int64()
         for batch in batches:
             kind = batch.schema.field(0).type
             for key, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids.append(key.as_py())
-                tokens.append(encoder.encode(text.as_py() or "") + end_mark)
+                tokens.append(encode(text.as_py() or "") + end_mark)
                 held += len(tokens[-1]) // 4
                 if held >= BLOCK_TOKENS:
                     made, following = block(ids, tokens, following, kind)
