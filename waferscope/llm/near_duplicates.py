@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = saved(map_batches(pairs.select("a", "b", "print_a", "print_b"), _alike(floor), "a long, b long"), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(map_batches(source.join(wanted, "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
+    sets = saved(map_batches(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
