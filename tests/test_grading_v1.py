@@ -1,36 +1,55 @@
-"""The v1 grade table against a row-by-row pandas grader."""
+"""Earlier grading rules: cases worked out by hand, among them a lot without a target."""
 
 from __future__ import annotations
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.brute_v1 import grade_parameter
-from tests.test_scoring_v2 import _close
-from waferscope.operators import binning
-from waferscope.plans import wafer_grading as wg
-from waferscope.sources.tables import columns_with_prefix, wafer_table
-
-
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_grade_table_matches_brute_force(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    got = {r["x"]: r.asDict() for r in wg.grade_parameters(spark, data_dir).collect()}
-    w = wafer_table(spark, data_dir)
-    params = columns_with_prefix(w, ("step",))
-    pdf = binning.add_period(w, "start_time", is_time=True).toPandas()
-    seen = set()
-    for p in params:
-        df = pd.DataFrame({"lot": pdf["carrier_id"], "module": pdf["tool_chamber"], "period": pdf["period"],
-                           "x": pdf[p].astype(float), "y": pdf["target_cd_shift_avg"].astype(float)})
-        exp = grade_parameter(df, p)
-        if exp is None:
-            assert p not in got
-            continue
-        seen.add(p)
-        row = got[p]
-        for k in ("grade", "grade_unweighted", "pval", "slope", "pval_l", "slope_l", "pval_wl", "slope_wl"):
-            assert _close(row[k], exp[k]), (p, k, row[k], exp[k])
-        assert row["class"] == exp["class"], (p, row["class"], exp["class"])
-        assert row["note"] == exp["note"], (p, row["note"], exp["note"])
-    assert seen == set(got)
+from waferscope.operators.grading import signal_grade_v1, v1_multipliers, v1_pass_fits
+from waferscope.operators.moments import cell_moments
+from waferscope.plans import wafer_scoring as ws
+
+FIT = ("l_slope double, l_pval double, l_r2 double, wl_slope double, wl_pval double, wl_r2 double, ratio_v1 double, "
+       "x_constant boolean, w_ok boolean, l_ok boolean, wl_ok boolean")
+CASES = [
+    ((2.0, 0.02, 0.5, 1.0, 0.10, 0.5, 0.5, False, True, True, True), 1 - (0.1 * 0.5 + 0.5 * 0.5)),
+    ((2.0, 0.05, 0.3, -1.0, 0.5, 0.1, 0.1, False, True, True, True), 0.3),
+    ((2.0, 0.5, 0.3, -1.0, 0.05, 0.1, 0.9, False, True, True, True), 0.25),
+    ((2.0, 0.01, 0.9, -1.0, 0.01, 0.9, 0.5, False, True, True, True), 0.0),
+    ((2.0, 0.02, 0.5, 1.0, 0.10, 0.5, 0.5, False, True, False, True), 0.0),
+    ((2.0, 0.02, 0.5, 1.0, 0.10, 0.5, 0.5, True, True, True, True), 0.0),
+]
+
+
+def test_signal_grade_cases(spark):
+    rows = spark.createDataFrame([(*values, k) for k, (values, _) in enumerate(CASES)], FIT + ", k int")
+    got = {row["k"]: row["grade"] for row in rows.select("k", signal_grade_v1().alias("grade")).collect()}
+    assert got == {k: pytest.approx(grade) for k, (_, grade) in enumerate(CASES)}
+
+
+@pytest.mark.parametrize("blank_lot", [False, True])
+def test_multiplier_fits_the_lots_that_have_a_target(spark, blank_lot):
+    """y rises with x within and between the lots of both modules, so all six slopes agree, also if a third lot has no target."""
+    rows = [("p", f"{module}{lot}", module, "t", 10.0 * lot + k, 10.0 * lot + k + shift)
+            for module, shift in (("a", 0.0), ("b", 5.0)) for lot in (1, 2, 3) for k in (0, 1, 2)]
+    if blank_lot:
+        rows = [row if row[1] != "a3" else (*row[:5], None) for row in rows]
+    long = spark.createDataFrame(rows, "parameter string, lot string, module string, period string, x double, y double")
+    found = v1_multipliers(["parameter"], v1_pass_fits(cell_moments(long, ["parameter"]), ["parameter"]))
+    row = found.where(F.col("pass") == "module").first()
+    assert (row["levels"], row["agreements"], row["multiplier"]) == (2, 6, 1.5)
+
+
+def test_constant_parameters_have_no_ratio_and_missing_ones_stay_in_the_variance_test(spark, small_dir):
+    profile = {row["parameter"]: row for row in ws.parameter_profile(spark, small_dir).collect()}
+    ratios = {row["parameter"]: row["ratio_v2"] for row in ws.variance_ratio(spark, small_dir).collect()}
+    constant = [name for name, row in profile.items() if row["single_value"]]
+    assert constant and all(ratios[name] is None for name in constant)
+    tests = {row["variable"]: row for row in ws.anova(spark, small_dir).collect()}
+    assert set(tests) == {*profile, "target_cd_shift_avg"}
+    assert all((tests[name]["k"], tests[name]["f"]) == (0, None) for name, row in profile.items() if row["all_missing"])
+
+
+def test_medians_of_normalised_values_are_zero(spark, small_dir):
+    table = ws.normalize_by_median(spark, small_dir).groupBy("parameter", "module").agg(F.median("x_norm").alias("x"), F.median("y_norm").alias("y"))
+    assert table.where("abs(x) > 1e-9 or abs(y) > 1e-9").count() == 0 and table.count() > 0

@@ -10,6 +10,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from waferscope.operators import catalog as cat
+from waferscope.sources import lake
 from waferscope.plans import ingest
 from waferscope.sources import archives as arc
 
@@ -182,3 +183,13 @@ def test_table_helpers(spark, tmp_path):
     b = spark.createDataFrame([(2, 3.0)], "k int, b double")
     u = union_frames([a, b, a])
     assert u.count() == 3 and set(u.columns) == {"k", "a", "b"}
+
+
+def test_landing_a_late_archive_keeps_the_other_modules_of_the_hour(spark, tmp_path):
+    root = str(tmp_path / "ticks")
+    columns = "year string, hour string, tool_chamber string, value int"
+    land = lambda rows, run: lake.write_run(spark.createDataFrame(rows, columns), root, run, ["year", "hour"], ["year", "hour", "tool_chamber"])
+    land([("2026", "01", "A", 1), ("2026", "01", "B", 2)], "r1")
+    land([("2026", "01", "B", 3), ("2026", "01", "C", 4)], "r2")
+    found = lake.read_latest(spark, root, columns, ["year", "hour", "tool_chamber"]).collect()
+    assert sorted((row["tool_chamber"], row["value"]) for row in found) == [("A", 1), ("B", 3), ("C", 4)]

@@ -1,38 +1,59 @@
-"""The v2 score table against a row-by-row pandas scorer."""
+"""Current scoring rules: a table of cases worked out by hand, and the reported lines against NumPy."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.brute_v2 import score_parameter
+from tests.lines import line
+from waferscope.operators.scoring import classify, signal_score_v2
 from waferscope.plans import wafer_scoring as ws
 
+FIT = "l_slope double, l_pval double, l_r2 double, wl_slope double, wl_pval double, ratio_v2 double"
+CASES = [
+    # Both levels agree: 1 - ((1 - c) * pL / 0.2 + c * pW / 0.2).
+    ((2.0, 0.02, 0.5, 1.0, 0.10, 0.4), 0.74),
+    ((2.0, 0.02, 0.5, 1.0, 0.10, 0.9), 1 - (0.1 / 3 + 0.5 * 2 / 3)),
+    # Opposite signs: only a wide spread between lots scores, by the within-lot p-value and the lots' R squared.
+    ((2.0, 0.02, 0.1, -1.0, 0.05, 0.9), 0.25),
+    ((2.0, 0.02, 0.9, -1.0, 0.01, 0.9), 1.0),
+    ((2.0, 0.02, 0.9, -1.0, 0.01, 0.5), 0.0),
+    ((None, None, None, 1.0, 0.01, 0.9), 0.0),
+]
+
+
+def test_signal_score_cases(spark):
+    rows = spark.createDataFrame([(*values, k) for k, (values, _) in enumerate(CASES)], FIT + ", k int")
+    got = {row["k"]: row["score"] for row in rows.select("k", signal_score_v2().alias("score")).collect()}
+    assert got == {k: pytest.approx(score) for k, (_, score) in enumerate(CASES)}
+
 
-def _close(a, b, tol=1e-6):
-    if a is None or (isinstance(a, float) and math.isnan(a)):
-        return b is None or (isinstance(b, float) and math.isnan(b))
-    if b is None:
-        return False
-    return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+def test_classes_and_notes(spark):
+    cases = [(0.6, 0.6, 0.6, "Strong", ""), (0.6, 0.2, 0.6, "Strong/Confounded", "Confounded by Tool "),
+             (0.1, 0.5, 0.0, "Marginal/Disguised/Confounded", "Disguised by Tool Confounded by Time "), (0.0, 0.0, 0.0, "", "")]
+    kind, note = classify(F.col("base"), [(F.col("tool"), "Tool"), (F.col("time"), "Time")], "v2")
+    rows = spark.createDataFrame(cases, "base double, tool double, time double, want string, want_note string")
+    for row in rows.select("want", "want_note", kind.alias("kind"), note.alias("note")).collect():
+        assert (row["kind"], row["note"]) == (row["want"], row["want_note"])
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_score_table_matches_brute_force(spark, request, which):
+def test_reported_lines_match_numpy(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    got = {r["parameter"]: r.asDict() for r in ws.score_frame(spark, data_dir).collect()}
-    w, params = ws.wafers_with_period(spark, data_dir)
-    pdf = w.toPandas()
-    assert set(got) == set(params)
-    for p in params:
-        df = pd.DataFrame({"lot": pdf["carrier_id"], "module": pdf["tool_chamber"], "period": pdf["period"],
-                           "x": pdf[p].astype(float), "y": pdf["target_cd_shift_avg"].astype(float)})
-        exp = score_parameter(df, p)
-        row = got[p]
-        for k in ("score", "base_score", "best_score", "adj_score", "score_unweighted", "pval", "slope",
-                  "pval_l", "slope_l", "pval_wl", "slope_wl", "r2", "r2_l", "r2_wl"):
-            assert _close(row[k], exp[k]), (p, k, row[k], exp[k])
-        assert row["class"] == exp["class"], (p, row["class"], exp["class"])
-        assert row["note"] == exp["note"], (p, row["note"], exp["note"])
+    wafers, names = ws.wafers_with_period(spark, data_dir)
+    table = wafers.toPandas().rename(columns={"target_cd_shift_avg": "y"})
+    got = {row["parameter"]: row for row in ws.score_frame(spark, data_dir).collect()}
+    assert set(got) == set(names)
+    checked = 0
+    for name in names:
+        both = table[["carrier_id", name, "y"]].astype({name: float, "y": float}).rename(columns={name: "x"})
+        lots = both.groupby("carrier_id").transform("mean")
+        once = both.groupby("carrier_id")[["x", "y"]].mean()
+        want = {"": line(both["x"], both["y"]), "_l": line(once["x"], once["y"]), "_wl": line(both["x"] - lots["x"], both["y"] - lots["y"])}
+        if None in want.values():
+            continue
+        checked += 1
+        for level, (slope, p) in want.items():
+            assert got[name]["slope" + level] == pytest.approx(slope, rel=1e-6, abs=1e-12), (name, level)
+            assert got[name]["pval" + level] == pytest.approx(p, rel=1e-4, abs=1e-9), (name, level)
+    assert checked > 40

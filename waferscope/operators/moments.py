@@ -177,8 +177,6 @@ def level_moments(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[str]
         F.regr_syy(ly, lx).alias("LYY"),
         F.regr_sxy(ly, lx).alias("LXY"),
         F.stddev_samp(lx).alias("sigma_l"),
-        F.count_if(first & _c("X").isNotNull()).alias("lots_x"),
-        F.count_if(first & _c("X").isNotNull() & _c("Y").isNull()).alias("lots_x_no_y"),
     )
 
 
@@ -197,12 +195,15 @@ def multilevel_fits(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[st
     cols.update(fit_columns("l_", _c("LN"), _c("LMX"), _c("LMY"), _c("LXX"), _c("LYY"), _c("LXY"), xsc, ysc, rules))
     cols.update(fit_columns("wl_", _c("N"), _c("MXW"), _c("MYW"), _c("WXX"), _c("WYY"), _c("WXY"), xsc, ysc, rules))
     sigma_w = F.when(_c("TNX") >= 2, F.sqrt(F.greatest(_c("SW2"), F.lit(0.0)) / (_c("TNX") - 1)))
-    out = mom.withColumns(cols).withColumn("sigma_w", sigma_w)
+    # A constant x has no spread at all, whatever rounding its means leave.
+    constant = is_constant(_c("AXX"), _c("TNX"), xsc)
+    level = lambda sigma: F.when(constant & sigma.isNotNull(), F.lit(0.0)).otherwise(sigma)
+    out = mom.withColumns(cols).withColumns({"sigma_w": level(sigma_w), "sigma_l": level(_c("sigma_l"))})
     denom = _c("sigma_l") + F.lit(2.0) * _c("sigma_w")
     return out.withColumns({
         "ratio_v2": F.try_divide(F.lit(2.0) * _c("sigma_l"), denom),
         "ratio_v1": F.try_divide(F.lit(2.0) * _c("sigma_w"), denom),
-        "x_constant": is_constant(_c("AXX"), _c("TNX"), xsc),
+        "x_constant": constant,
         "wl_x_constant": is_constant(_c("SW2"), _c("TNX"), xsc),
         "lot_x_constant": is_constant(_c("LXX"), _c("LN"), xsc),
     })

@@ -178,8 +178,18 @@ def read_trace_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives that cannot be read."""
-    return arc.rejects(unpacked(spark, data_dir))
+    """Damaged archives, and the traces in readable ones whose name is no run's; written as a table of its own."""
+    archives = arc.read_archive_table(spark, data_dir)
+    unpack = arc.unpack_archives(archives)
+    damaged = arc.rejects(unpack).select("archive_name", F.lit(None).cast("string").alias("member"), F.lit("damaged").alias("reason"))
+    names = traced_runs(run_table(spark, data_dir)).select(F.col("file_name").alias("member"))
+    unmatched = arc.members(unpack).select("archive_name", "member").distinct().join(names, "member", "left_anti").select(
+        "archive_name", "member", F.lit("unmatched").alias("reason"))
+    hours = archives.select("archive_name", "tool_chamber", "hour_start").dropDuplicates(["archive_name"])
+    path = new_work_dir(spark, "archive_rejects")
+    damaged.unionByName(unmatched).join(hours, "archive_name").select(
+        "archive_name", "tool_chamber", "hour_start", "member", "reason").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def parse_trace_names(spark: SparkSession, data_dir: str, wafer_tag: str = "EQ") -> DataFrame:
@@ -263,9 +273,17 @@ def landed_ticks(unpack: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFra
     return landed, arc.rejects(unpack).unionByName(unmatched)
 
 
+#: What landing again replaces.
+TICK_UNIT = [*PARTITIONS, "tool_chamber"]
+
+
 def write_raw_ticks(landed: DataFrame, root: str, run_id: str | None = None) -> None:
-    """Write raw ticks partitioned by hour as a new run; readers see each hour's latest run."""
-    lake_io.write_run(landed.select(*RAW_TICK_COLUMNS), root, run_id or lake_io.new_run_id(), PARTITIONS)
+    """Write raw ticks partitioned by hour as a new run; readers see the latest run of each module's hour.
+
+    An archive holds one module's hour, so landing it again, or a late one,
+    leaves the other modules' ticks of that hour in place.
+    """
+    lake_io.write_run(landed.select(*RAW_TICK_COLUMNS), root, run_id or lake_io.new_run_id(), PARTITIONS, TICK_UNIT)
 
 
 def land_traces(spark: SparkSession, archives: DataFrame, runs: DataFrame, tree_df: DataFrame, groups: DataFrame,
@@ -277,7 +295,7 @@ def land_traces(spark: SparkSession, archives: DataFrame, runs: DataFrame, tree_
         landed, rejects = landed_ticks(unpack, runs)
         paths = {"raw_ticks": f"{lake}/raw_ticks", "rejects": f"{lake}/rejects", "sensor_snapshot": f"{lake}/sensor_snapshot"}
         write_raw_ticks(landed, paths["raw_ticks"], run_id)
-        lake_io.write_run(rejects, paths["rejects"], run_id)
+        lake_io.write_run(rejects, paths["rejects"], run_id, unit=["archive_name"])
         manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
         lake_io.write_run(cat.sensor_snapshot(manifest), paths["sensor_snapshot"], run_id, PARTITIONS)
     finally:
@@ -331,7 +349,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_raw_ticks(spark: SparkSession, root: str, hours: list[dict] | None = None) -> DataFrame:
     """Raw ticks of the lake (optionally some hours); an absent lake or hour is no data."""
-    df = lake_io.read_latest(spark, root, RAW_TICK_SCHEMA, PARTITIONS)
+    df = lake_io.read_latest(spark, root, RAW_TICK_SCHEMA, TICK_UNIT)
     if hours:
         cond = F.lit(False)
         for h in hours:

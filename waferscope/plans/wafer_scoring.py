@@ -144,6 +144,15 @@ def normalize_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("x") - F.col("mx")).alias("x_norm"), (F.col("y") - F.col("my")).alias("y_norm"))
 
 
+def normalize_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """x and y minus their per-(parameter, module) medians, which single spikes do not move; rows without a module leave."""
+    long = wafer_long_form(spark, data_dir).where(F.col("module").isNotNull())
+    medians = long.groupBy("parameter", "module").agg(F.median("x").alias("mx"), F.median("y").alias("my"))
+    return long.join(medians, ["parameter", "module"]).select(
+        "parameter", "wafer_id", "module",
+        (F.col("x") - F.col("mx")).alias("x_norm"), (F.col("y") - F.col("my")).alias("y_norm"))
+
+
 def normalize_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Module means removed, then period means of the residuals removed."""
     first = normalize_by_factor(spark, data_dir)
@@ -230,11 +239,11 @@ def anova(spark: SparkSession, data_dir: str) -> DataFrame:
     w = wafer_table(spark, data_dir).where(F.col("tool_chamber").isNotNull())
     params = columns_with_prefix(w, PARAM_PREFIX) + [TARGET]
     from waferscope.operators.longform import to_long
-    long = to_long(w, params, {"module": "tool_chamber"}, None, name_col="variable").where(F.col("x").isNotNull())
+    long = to_long(w, params, {"module": "tool_chamber"}, None, name_col="variable")
     groups = long.groupBy("variable", "module").agg(
         F.count("x").alias("g_n"), F.avg("x").alias("g_mean"), (F.var_pop("x") * F.count("x")).alias("g_ss"))
     grand = groups.groupBy("variable").agg(
-        F.sum("g_n").alias("total"), F.count(F.lit(1)).alias("k"),
+        F.sum("g_n").alias("total"), F.count_if(F.col("g_n") > 0).alias("k"),
         F.try_divide(F.sum(F.col("g_n") * F.col("g_mean")), F.sum("g_n")).alias("grand_mean"))
     dev = F.col("g_mean") - F.col("grand_mean")
     t = groups.join(grand, "variable").groupBy("variable").agg(

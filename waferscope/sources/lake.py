@@ -31,19 +31,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_run(df: DataFrame, root: str, run_id: str, partitions: Sequence[str] = ()) -> None:
-    """Write ``df`` as run ``run_id`` of ``root`` and index the partitions it wrote."""
+def write_run(df: DataFrame, root: str, run_id: str, partitions: Sequence[str] = (), unit: Sequence[str] = ()) -> None:
+    """Write ``df`` as run ``run_id`` of ``root`` and index what it wrote by ``unit`` (else by partition)."""
     path = f"{root}/run={run_id}"
     writer = df.write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
-    keys = df.select(*partitions).distinct() if partitions else df.sparkSession.range(1).select()
+    unit = unit or partitions
+    # Of the rows as written, so that the index and the data cannot differ.
+    keys = df.sparkSession.read.schema(df.schema).parquet(path).select(*unit).distinct() if unit else df.sparkSession.range(1).select()
     keys.withColumn("run", F.lit(run_id)).write.mode("errorifexists").parquet(f"{root}/_index/run={run_id}")
 
 
 def read_latest(spark: SparkSession, root: str, schema: str, partitions: Sequence[str] = ()) -> DataFrame:
-    """Rows of ``root`` from the latest run of each partition (empty, with ``schema``, when absent)."""
+    """Rows of ``root`` from the latest run of each of ``partitions``, or other unit it was indexed by (empty when absent)."""
     if not exists(spark, f"{root}/_index"):
         return spark.createDataFrame([], schema)
     index = spark.read.parquet(f"{root}/_index")
