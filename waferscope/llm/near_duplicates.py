@@ -10,7 +10,8 @@ Documents with equal sets are one class from the start. Within a table's
 bucket, members are compared with three leaders and not with each other, so the
 number of comparisons grows with the number of documents, however large a group
 of copies is. One leader is the member that shares most keys with others: the
-one nearest to what the copies were made from.
+one nearest to what the copies were made from. A text that resembles a leader
+but stays out of its group is then compared with all members of that group.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ KEYS, DEPTH = 8, 3
 _HASHES = 2 * KEYS * DEPTH
 _MULTIPLIERS = mixed(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 4096
+#: Blocks over which the members of a group are spread.
+_BLOCKS = 16
 
 
 def minhashes(values: np.ndarray) -> np.ndarray:
@@ -68,16 +71,55 @@ def _sets(words: int):
     return sets
 
 
+def _floor(similarity: float) -> int:
+    """Places in which the sketches of two sets of this similarity agree, less four standard deviations."""
+    return int(_HASHES * similarity - 4 * (_HASHES * similarity * (1 - similarity)) ** 0.5)
+
+
 def _alike(floor: int):
-    """Keep pairs whose sketches agree in at least ``floor`` places."""
+    """Keep pairs (a, b, print_a, print_b) whose sketches agree in at least ``floor`` places, with that number."""
 
     def alike(batch: pa.RecordBatch) -> pa.RecordBatch:
         a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, _HASHES) for k in (2, 3))
-        return batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= floor))
+        same = (a == b).sum(axis=1)
+        found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.int64())], names=["a", "b", "same"])
+        return found.filter(pa.array(same >= floor))
 
     return alike
 
 
+def _compared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may reach the similarity by the sizes and sketches of their sets, with ``same``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("print").alias(f"print_{side}"), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return map_batches(pairs.select("a", "b", "print_a", "print_b"), _alike(_floor(percent / 100)), "a long, b long, same long")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
+    both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
+        F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
+
+
+def _missed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each text that stayed out of a leader's group with all members of that group.
+
+    Members are spread over blocks, so that a large group is compared in many tasks.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.toDF(side, f"group_{side}"), side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+    apart = pairs.where("group_a <> group_b")
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))).alias("block")
+    outside = apart.select(F.col("a").alias("text"), F.col("group_b").alias("component")).unionByName(
+        apart.select(F.col("b").alias("text"), F.col("group_a").alias("component"))).distinct().select("*", blocks)
+    members = groups.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(_BLOCKS)).cast("int"))
+    found = outside.join(members, ["component", "block"]).select(F.least("text", "id").alias("a"), F.greatest("text", "id").alias("b"))
+    return found.distinct().join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+
+
 def _candidates(classes: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes that share a table's bucket, each member with the bucket's leaders."""
     short = classes.select("id", F.posexplode("keys").alias("place", "key"))
@@ -113,22 +155,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = saved(sketches.where("digest is not null and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("print").alias("print"), F.first("n_shingles").alias("n")), "classes")
 
-    pairs = _candidates(classes)
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("print").alias(f"print_{side}"), F.col("n").alias(f"n_{side}")), side)
-    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    similarity = percent / 100
-    floor = int(_HASHES * similarity - 4 * (_HASHES * similarity * (1 - similarity)) ** 0.5)
-    pairs = saved(map_batches(pairs.select("a", "b", "print_a", "print_b"), _alike(floor), "a long, b long"), "pairs")
-
+    # Two texts that resemble a third one are at most twice as far from each other as from it.
+    pairs = saved(_compared(_candidates(classes), classes, max(2 * percent - 100, 0)), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = saved(map_batches(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
-        F.col("common") * 100 >= F.col("all") * percent)
-
-    groups = components(links)
+    links = saved(_linked(_compared(pairs.select("a", "b"), classes, percent), sets, percent), "links")
+    more = saved(_compared(_missed(pairs, components(links)), classes, percent), "more-pairs")
+    groups = components(links.unionByName(_linked(more, sets, percent)))
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(found, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
