@@ -11,7 +11,7 @@ bucket, members are compared with three leaders and not with each other, so the
 number of comparisons grows with the number of documents, however large a group
 of copies is. One leader is the member that shares most keys with others: the
 one nearest to what the copies were made from. A text that resembles a leader
-but stays out of its group is then compared with all members of that group.
+but stays out of its group is then compared with the members closest to that leader.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waferscope.llm.tables import components, map_batches, saved
@@ -30,8 +30,8 @@ KEYS, DEPTH = 8, 3
 _HASHES = 2 * KEYS * DEPTH
 _MULTIPLIERS = mixed(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 4096
-#: Blocks over which the members of a group are spread.
-_BLOCKS = 16
+#: Members of a group with which a text just outside it is compared.
+_TYPICAL = 64
 
 
 def minhashes(values: np.ndarray) -> np.ndarray:
@@ -98,26 +98,29 @@ def _compared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
-    both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
-        F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
+    return both.select("a", "b", "same", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
+        F.col("common") * 100 >= F.col("all") * percent).select("a", "b", "same")
 
 
-def _missed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of each text that stayed out of a leader's group with all members of that group.
+def _missed(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each text that stayed out of a leader's group with the group's most typical members.
 
-    Members are spread over blocks, so that a large group is compared in many tasks.
+    A copy that is far from the leader is nearest to members that differ from
+    it little, in changes that both share. So the members to compare are the
+    leader's ``_TYPICAL`` closest ones, and the pairs grow with the texts.
     """
     for side in ("a", "b"):
         pairs = pairs.join(groups.toDF(side, f"group_{side}"), side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
     apart = pairs.where("group_a <> group_b")
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))).alias("block")
-    outside = apart.select(F.col("a").alias("text"), F.col("group_b").alias("component")).unionByName(
-        apart.select(F.col("b").alias("text"), F.col("group_a").alias("component"))).distinct().select("*", blocks)
-    members = groups.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(_BLOCKS)).cast("int"))
-    found = outside.join(members, ["component", "block"]).select(F.least("text", "id").alias("a"), F.greatest("text", "id").alias("b"))
-    return found.distinct().join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+    outside = apart.selectExpr("a text", "b leader", "group_b component").unionByName(apart.selectExpr("b text", "a leader", "group_a component"))
+    near = links.selectExpr("a leader", "b id", "same").unionByName(links.selectExpr("b leader", "a id", "same"))
+    best = outside.join(near.groupBy("leader").count(), "leader").groupBy("text", "component").agg(
+        F.max(F.struct("count", "leader"))["leader"].alias("leader"))
+    place = F.row_number().over(Window.partitionBy("leader").orderBy(F.desc("same"), "id"))
+    typical = near.withColumn("place", place).where(F.col("place") <= _TYPICAL)
+    return best.join(typical, "leader").select(F.least("text", "id").alias("a"), F.greatest("text", "id").alias("b")).distinct()
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -148,7 +151,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the id, ``n_shingles``, ``component_id`` (the smallest id of its group) and
     ``kept`` (whether that is its own id). Other columns are not read. Rows
     that repeat an id share its group. A link right at the threshold is found
-    with a probability of 0.998 for each bucket leader, higher ones nearly surely.
+    with a probability of 0.998 for each leader, higher ones nearly surely. In a
+    large group a text that resembles no leader and none of its 64 closest
+    members, but some other member, can stay apart.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = saved(map_batches(source, _sketches(words), "id long, n_shingles long, digest binary, keys array<long>, print binary"), "sketches")
@@ -160,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = saved(map_batches(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
     links = saved(_linked(_compared(pairs.select("a", "b"), classes, percent), sets, percent), "links")
-    more = saved(_compared(_missed(pairs, components(links)), classes, percent), "more-pairs")
+    more = saved(_compared(_missed(pairs, links, components(links)), classes, percent), "more-pairs")
     groups = components(links.unionByName(_linked(more, sets, percent)))
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(found, "digest", "left").select(
