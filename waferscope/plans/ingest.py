@@ -254,6 +254,15 @@ def live_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landing
 
 
+def clean_sensors(sensors: Column) -> Column:
+    """A tick's values by cleaned sensor name; of names that clean alike the alphabetically first one with a value counts."""
+    names = F.transform(F.map_keys(sensors), clean_sensor_name)
+    first = lambda name: F.try_element_at(sensors, F.array_min(F.filter(F.map_keys(sensors), lambda raw: clean_sensor_name(raw) == name)))
+    distinct = F.array_distinct(names)
+    return F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, F.map_values(sensors))).otherwise(
+        F.map_from_arrays(distinct, F.transform(distinct, first)))
+
+
 def landed_ticks(unpack: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw ticks joined to their runs (empty ticks dropped) and the reject table.
 
@@ -265,7 +274,7 @@ def landed_ticks(unpack: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFra
     parts = hour_partition(F.col("start_time"))
     landed = j.where(F.size("sensors") > 0).select(
         "jid", F.col("run_module").alias("tool_chamber"), "file_name", "time", "step", "sequence",
-        F.transform_keys("sensors", lambda k, v: clean_sensor_name(k)).alias("sensors"),
+        clean_sensors(F.col("sensors")).alias("sensors"),
         *[c.alias(n) for n, c in parts.items()])
     members = arc.members(unpack)
     unmatched = members.join(r, members["member"] == r["file_name"], "left_anti").select(

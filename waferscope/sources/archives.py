@@ -13,6 +13,7 @@ the job.
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 
 import pandas as pd
@@ -41,7 +42,7 @@ def _number(text: str) -> float | None:
 
 def _integer(text: str) -> int | None:
     v = _number(text)
-    return None if v is None else int(v)
+    return int(v) if v is not None and math.isfinite(v) else None
 
 
 def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAMBLE_LINES) -> list[dict]:
