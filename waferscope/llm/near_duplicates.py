@@ -11,7 +11,10 @@ bucket, members are compared with three leaders and not with each other, so the
 number of comparisons grows with the number of documents, however large a group
 of copies is. One leader is the member that shares most keys with others: the
 one nearest to what the copies were made from. A text that resembles a leader
-but stays out of its group is then compared with the members closest to that leader.
+but stays out of its group is then compared with every member of that group and
+with the other texts around it, by the short sketches alone and in blocks spread
+over tasks. Texts that join this way bring others within reach, so that step
+repeats until it finds no link.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferscope.llm.tables import components, map_batches, saved
@@ -30,8 +33,8 @@ KEYS, DEPTH = 8, 3
 _HASHES = 2 * KEYS * DEPTH
 _MULTIPLIERS = mixed(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 4096
-#: Members of a group with which a text just outside it is compared.
-_TYPICAL = 64
+#: Sketches in one block, when texts are compared with a whole group.
+_SIDE = 512
 
 
 def minhashes(values: np.ndarray) -> np.ndarray:
@@ -77,50 +80,80 @@ def _floor(similarity: float) -> int:
 
 
 def _alike(floor: int):
-    """Keep pairs (a, b, print_a, print_b) whose sketches agree in at least ``floor`` places, with that number."""
+    """Keep pairs (a, b, print_a, print_b) whose sketches agree in at least ``floor`` places."""
 
     def alike(batch: pa.RecordBatch) -> pa.RecordBatch:
         a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, _HASHES) for k in (2, 3))
-        same = (a == b).sum(axis=1)
-        found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.int64())], names=["a", "b", "same"])
-        return found.filter(pa.array(same >= floor))
+        return batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= floor))
 
     return alike
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that may reach the similarity by the sizes and sketches of their sets, with ``same``."""
+    """The pairs (a, b) that may reach the similarity by the sizes and sketches of their sets."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("print").alias(f"print_{side}"), F.col("n").alias(f"n_{side}")), side)
     pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    return map_batches(pairs.select("a", "b", "print_a", "print_b"), _alike(_floor(percent / 100)), "a long, b long, same long")
+    return map_batches(pairs.select("a", "b", "print_a", "print_b"), _alike(_floor(percent / 100)), "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.select("a", "b", "same", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
-        F.col("common") * 100 >= F.col("all") * percent).select("a", "b", "same")
+    return both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b") - common).alias("all")).where(
+        F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
 
 
-def _missed(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of each text that stayed out of a leader's group with the group's most typical members.
+def _blocked(members: DataFrame, sizes: DataFrame, blocks: str, sketches: DataFrame, name: str) -> DataFrame:
+    """Members of each component as lists of about ``_SIDE`` sketches, numbered in the column ``blocks`` counts."""
+    numbered = members.join(sizes, "component").withColumn(name, F.pmod(F.xxhash64("id"), blocks))
+    return numbered.join(sketches, "id").groupBy("component", blocks, name).agg(
+        F.collect_list(F.struct("id", "n", "print")).alias(f"{name}_rows")).drop(blocks)
 
-    A copy that is far from the leader is nearest to members that differ from
-    it little, in changes that both share. So the members to compare are the
-    leader's ``_TYPICAL`` closest ones, and the pairs grow with the texts.
+
+def _agreeing(percent: int):
+    """Pairs of a text and a member, from two blocks, that may reach the similarity by size and sketch."""
+    floor = _floor(percent / 100)
+
+    def columns(block: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, sizes, prints = block.values.slice(block.offsets[0].as_py(), len(block[0])).flatten()
+        return ids.to_numpy(), sizes.to_numpy(), np.frombuffer(b"".join(prints.to_pylist()), np.uint8).reshape(-1, _HASHES)
+
+    def agreeing(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for row in range(batch.num_rows):
+            (a, n_a, print_a), (b, n_b, print_b) = (columns(batch.column(k).slice(row, 1)) for k in (0, 1))
+            same = np.zeros((len(a), len(b)), np.uint8)
+            for place in range(_HASHES):
+                same += print_a[:, place, None] == print_b[None, :, place]
+            near = np.minimum(n_a[:, None], n_b) * 100 >= np.maximum(n_a[:, None], n_b) * percent
+            at_a, at_b = np.nonzero((same >= floor) & near & (a[:, None] != b))
+            found.append(np.stack([a[at_a], b[at_b]]))
+        ids = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ids.min(axis=0)), pa.array(ids.max(axis=0))], names=["a", "b"])
+
+    return agreeing
+
+
+def _missed(pairs: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each text that stayed out of a leader's group with what it may resemble in and around that group.
+
+    All members are compared, and all texts that stayed out. Both sides are packed into blocks, and every pair
+    of blocks is a row of its own, so a large group is compared in many tasks.
     """
     for side in ("a", "b"):
         pairs = pairs.join(groups.toDF(side, f"group_{side}"), side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
     apart = pairs.where("group_a <> group_b")
-    outside = apart.selectExpr("a text", "b leader", "group_b component").unionByName(apart.selectExpr("b text", "a leader", "group_a component"))
-    near = links.selectExpr("a leader", "b id", "same").unionByName(links.selectExpr("b leader", "a id", "same"))
-    best = outside.join(near.groupBy("leader").count(), "leader").groupBy("text", "component").agg(
-        F.max(F.struct("count", "leader"))["leader"].alias("leader"))
-    place = F.row_number().over(Window.partitionBy("leader").orderBy(F.desc("same"), "id"))
-    typical = near.withColumn("place", place).where(F.col("place") <= _TYPICAL)
-    return best.join(typical, "leader").select(F.least("text", "id").alias("a"), F.greatest("text", "id").alias("b")).distinct()
+    outside = saved(apart.selectExpr("a id", "group_b component").unionByName(apart.selectExpr("b id", "group_a component")).distinct(), "outside")
+    blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _SIDE).alias(name))
+    members = outside.unionByName(groups.join(outside.select("component").distinct(), "component", "left_semi"))
+    sizes = blocks(members, "blocks").join(blocks(outside, "parts"), "component")
+    sketches = classes.select("id", "n", "print")
+    texts_of = _blocked(outside, sizes.select("component", "parts"), "parts", sketches, "part").join(
+        sizes.select("component", "blocks"), "component").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    both = texts_of.join(_blocked(members, sizes.select("component", "blocks"), "blocks", sketches, "block"), ["component", "block"])
+    return map_batches(both.select("part_rows", "block_rows"), _agreeing(percent), "a long, b long").distinct()
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -151,9 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the id, ``n_shingles``, ``component_id`` (the smallest id of its group) and
     ``kept`` (whether that is its own id). Other columns are not read. Rows
     that repeat an id share its group. A link right at the threshold is found
-    with a probability of 0.998 for each leader, higher ones nearly surely. In a
-    large group a text that resembles no leader and none of its 64 closest
-    members, but some other member, can stay apart.
+    with a probability of 0.998 for each leader, higher ones nearly surely.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = saved(map_batches(source, _sketches(words), "id long, n_shingles long, digest binary, keys array<long>, print binary"), "sketches")
@@ -164,9 +195,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = saved(_compared(_candidates(classes), classes, max(2 * percent - 100, 0)), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = saved(map_batches(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
-    links = saved(_linked(_compared(pairs.select("a", "b"), classes, percent), sets, percent), "links")
-    more = saved(_compared(_missed(pairs, links, components(links)), classes, percent), "more-pairs")
-    groups = components(links.unionByName(_linked(more, sets, percent)))
+    links = saved(_linked(_compared(pairs, classes, percent), sets, percent), "links")
+    groups, compared = components(links), pairs
+    while True:
+        more = saved(_missed(pairs, groups, classes, percent).join(compared, ["a", "b"], "left_anti"), "more-pairs")
+        found = saved(_linked(more, sets, percent), "more-links")
+        if found.isEmpty():
+            break
+        compared, links = compared.unionByName(more), links.unionByName(found)
+        groups = components(links)
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(found, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
