@@ -69,7 +69,11 @@ class WordEncoder:
             # A run of letters is one word to the vocabulary, and each word's last token is marked as such.
             ids = np.array(self._ids(" ".join(new)), "<u4")
             ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
-            self.letters.update((letters, ids[start:end].tobytes()) for letters, start, end in zip(new, [0, *ends], ends, strict=False))
+            if len(ends) == len(new):
+                self.letters.update((letters, ids[start:end].tobytes()) for letters, start, end in zip(new, [0, *ends[:-1]], ends, strict=True))
+            else:
+                # Normalisation splits some letters into a letter and a mark, which end apart.
+                self.letters.update((letters, np.array(self._ids(letters), "<u4").tobytes()) for letters in new)
         self.known.update((word, self.letters[letters] + self.known[marks]) for word, (letters, marks) in split.items())
 
     def encode(self, text: str) -> bytes:
