@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from waferscope.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+_MARK = r"[0-9*$%&#@|<>{}\[\]_=+~^/\\!]"
+#: A word that the next one repeats.
+_REPEATED = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++(?=\1(?![^\x20\x09-\x0D]))"
 #: Key ranges that a source is cut into, at each of two levels, to find where its budget ends.
 _RANGES = 512
 
@@ -23,10 +26,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def length_weight(chars: Column, words: Column) -> Column:
-    """Quality weight of a text, 0.1 to 1: high if its words are about as long as those of prose."""
-    length = chars / F.nullif(words, F.lit(0))
-    return F.coalesce(F.greatest(F.exp(-F.abs(F.log(length / 7.0))), F.lit(0.1)), F.lit(0.1))
+def text_weight(text: Column, words: Column) -> Column:
+    """Quality weight of a text of so many ``words``, 0.1 to 1: high if few characters are digits or marks and few words repeat the one before."""
+    marks = F.regexp_count(text, F.lit(_MARK)) / F.nullif(F.length(text), F.lit(0))
+    repeats = F.regexp_count(text, F.lit(_REPEATED)) / F.nullif(words, F.lit(0))
+    return F.coalesce(F.greatest((1 - marks) * (1 - repeats), F.lit(0.1)), F.lit(0.1))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), percent: int = 150, most: int = 2) -> DataFrame:
@@ -62,8 +66,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     take none. A null source is a source of its own. Other columns are not read.
     """
     chance = (F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"), F.length(text_col).alias("chars"), chance.alias("chance"))
-    rows = saved(rows.select("id", "source", "size", (-F.log("chance") / length_weight(F.col("chars"), F.col("size"))).alias("key")), "sizes")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"), F.col(text_col).alias("text"), chance.alias("chance"))
+    rows = saved(rows.select("id", "source", "size", (-F.log("chance") / text_weight(F.col("text"), F.col("size"))).alias("key")), "sizes")
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("epochs", epochs).withColumn("budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
