@@ -2,8 +2,8 @@
 
 Text that people write needs few tokens under a byte-pair vocabulary; random
 strings need many. A long string with few characters per token is therefore
-reported, unless it is a digest of a usual length, a UUID, or an identifier
-made of words.
+reported, unless it is a digest of a usual length, a UUID, a time, or an
+identifier made of words.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Where an assignment can start, to leave most texts quickly.
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: From this length on a single run of letters can be a key; shorter ones are too often rare words.
+_LETTERS = 20
+_KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2}(?:-?[0-9]{2}){1,2}Z?)")
 #: An identifier: words, each followed by at most a short number, joined by dashes, slashes or underscores.
 _IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[-_/=+]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*")
 #: Fewer characters per token than this look random.
@@ -46,8 +48,10 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 
 def looks_random(text: str, vocabulary: tiktoken.Encoding) -> bool:
-    """Whether a long string is neither a known digest nor an identifier and needs many tokens."""
-    if _KNOWN.fullmatch(text) or _IDENTIFIER.fullmatch(text) or not re.search("[0-9]", text) or not re.search("[A-Za-z]", text):
+    """Whether a long string with letters is neither a digest or time nor an identifier and needs many tokens."""
+    if _KNOWN.fullmatch(text) or not re.search("[A-Za-z]", text):
+        return False
+    if _IDENTIFIER.fullmatch(text) and not (text.isalpha() and len(text) >= _LETTERS):
         return False
     return len(text) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(text))
 
