@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from waferscope.llm import vector_graph
 from waferscope.llm.chats import format_chats, read_turns
 from waferscope.llm.top_matches import top_matches
 from waferscope.llm.url_rules import judge_urls
@@ -40,6 +41,20 @@ def test_near_vectors_match_all_pairs(spark):
     assert recall(table, got) == 1.0
 
 
+def test_near_vectors_meet_among_many_centres(spark, monkeypatch):
+    """Pairs just in range, in random directions, with more than 1,000 centres."""
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 10)
+    draw = np.random.default_rng(4)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    base, other = unit(draw.normal(size=(5000, 32))), draw.normal(size=(5000, 32))
+    aside = unit(other - (other * base).sum(axis=1, keepdims=True) * base)
+    rows = np.concatenate([base, 0.981 * base + np.sqrt(1 - 0.981**2) * aside])
+    table = spark.createDataFrame([(k, row.tolist(), 0) for k, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    links = near_vectors(table).cache()
+    assert links.where("n_links > 0").count() > 0.995 * len(rows)
+    assert recall(table, links, sample_rows=1000) > 0.995
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("bad.com", "/a/b", "block"), ("x.bad.com", "/a/", "allow")], "host string, path string, verdict string")
     cases = {"http://X.Bad.com/a/bc?q#f": "x.bad.com/a/", "http://bad.com/a/bc": "bad.com/a/b", "https://x.bad.com/a/": "x.bad.com/a/", "http://notbad.com/a/b": "com/", "http://bad.com": None, "no url": None, None: None}

@@ -1,7 +1,7 @@
 """Near-duplicate vectors by range search in a robust-pruned proximity graph.
 
 Vectors of one label are laid into overlapping shards, each vector into those of
-its two nearest centres. Every shard links its members in a flat graph: robust
+its two nearest centres and of all that are nearly as close as the second. Every shard links its members in a flat graph: robust
 pruning keeps a neighbour only if no kept one is much nearer to it, so a few
 links lead both across the shard and into every tight group. The lists that a
 vector has in several shards are united. A greedy search from the medoid then
@@ -120,6 +120,20 @@ def in_range(rows: np.ndarray, links: np.ndarray, queries: np.ndarray, least: fl
     return tuple(np.concatenate(hits, axis=1))
 
 
+def _first_shared(a: list[np.ndarray], b: list[np.ndarray], who: np.ndarray, what: np.ndarray) -> np.ndarray:
+    """The smallest shard that ``a[who]`` and ``b[what]`` are both in, for each pair."""
+    none = np.iinfo(np.int64).max
+    width = max(map(len, [*a, *b]))
+    left, right = (np.stack([np.pad(row, (0, width - len(row)), mode="edge") for row in rows]) for rows in (a, b))
+    shared = np.full(len(who), none)
+    for start in range(0, len(who), _PAIRS):
+        part = slice(start, start + _PAIRS)
+        theirs = right[what[part]]
+        for column in left[who[part]].T:
+            shared[part] = np.minimum(shared[part], np.where((theirs == column[:, None]).any(axis=1), column, none))
+    return shared
+
+
 def _linked(group: pd.DataFrame) -> pd.DataFrame:
     """The graph of a part as lists of ids."""
     ids = group["id"].to_numpy()
@@ -143,9 +157,7 @@ def _searched(least: float):
         who, what = in_range(matrix(members["vector"]), links, matrix(queries["vector"]), least)
         # Two vectors can meet in two shards; the link counts in the first that both are in.
         shard = int(members["shard"].iloc[0])
-        a, b = np.stack(queries["shards"])[who], np.stack(members["shards"])[what]
-        shared = np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a, np.iinfo(a.dtype).max).min(axis=1)
-        good = (shared == shard) & (mine[who] != ids[what])
+        good = (_first_shared(list(queries["shards"]), list(members["shards"]), who, what) == shard) & (mine[who] != ids[what])
         who, what = who[good], what[good]
         count = np.bincount(who, members["copies"].to_numpy()[what], len(mine)).astype(np.int64)
         # Equal leaders, spread until nothing changes, stand for all links between these rows.
@@ -184,8 +196,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
         chosen = []
         for size, vector in zip(batch.column(2).to_pylist(), batch.column(1).to_pylist(), strict=True):
             points = shared.value.get(size)
-            near = np.argsort(-(points @ np.frombuffer(vector)), kind="stable")[:2] if points is not None else np.zeros(1, int)
-            chosen.append([int(near[0]), int(near[-1])])
+            if points is None:
+                chosen.append([0])
+                continue
+            closeness = points @ np.frombuffer(vector)
+            # Two vectors in range differ by about this much in their closeness to a centre.
+            slack = np.sqrt((2 - 2 * min(least, 1)) / size)
+            chosen.append(np.flatnonzero(closeness >= np.sort(closeness)[-2:][0] - slack).tolist())
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.list_(pa.int64()))], names=[*batch.schema.names, "shards"])
 
     placed = map_batches(classes.select("id", "vector", "size", "label", "copies"), assign, "id long, vector binary, size int, label string, copies long, shards array<long>")
@@ -224,11 +241,10 @@ def _centres(sample: list[tuple[int, bytes]], most: int, least: float) -> dict[i
 
 
 def recall(vectors: DataFrame, links: DataFrame, least: float = 0.98, sample_rows: int = 200, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> float:
-    """Share of the true links of at most ``sample_rows`` vectors that ``links`` (of ``near_vectors``) counts, by brute force."""
+    """Share of the true links of at most ``sample_rows`` vectors, linked or not, that ``links`` (of ``near_vectors``) counts, by brute force."""
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).cast("string").alias("label")).where("label is not null")
     rows = doubles(source, "id", "vector", unit_vector, "label")
-    linked = links.where("n_links > 0").select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id")).limit(sample_rows)
-    sample = rows.join(F.broadcast(linked), "id").collect()
+    sample = rows.orderBy(F.xxhash64("id")).limit(sample_rows).collect()
     if not sample:
         return 1.0
     shared = vectors.sparkSession.sparkContext.broadcast([(row["id"], row["label"], bytes(row["vector"])) for row in sample])
