@@ -26,6 +26,9 @@ from waferscope.llm.words import pieces, texts
 SHAPES, LATENT, VOTERS = 1024, 24, 15
 #: Labelled documents to learn from at most; their vectors go to every task.
 SAMPLE_ROWS = 6000
+#: Longer words, such as lines of a script without spaces, count as several.
+_WORD_BYTES = 200
+_PARTS = re.compile(rb"(?s).{1,%d}(?![\x80-\xbf])" % _WORD_BYTES)
 _REMEMBERED = 400_000
 _RUNS = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a"), (re.compile(r"\d+"), lambda m: "0"))
 
@@ -36,7 +39,7 @@ class _Shapes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _REMEMBERED:
             self.clear()
-        shape = word[:200].decode("utf-8", "replace")
+        shape = word.decode("utf-8", "replace")
         for runs, letter in _RUNS:
             shape = runs.sub(letter, shape)
         self[word] = value = xxhash.xxh3_64_intdigest(shape.encode()) % (SHAPES - 1)
@@ -51,6 +54,8 @@ def shape_shares(text: bytes) -> np.ndarray:
     counts, total = np.zeros(SHAPES), 0
     for piece in pieces(text):
         words = piece.split()
+        if max(map(len, words), default=0) > _WORD_BYTES:
+            words = [part for word in words for part in (_PARTS.findall(word) if len(word) > _WORD_BYTES else [word])]
         total += len(words)
         counts += np.bincount(np.fromiter(map(_shapes.__getitem__, words), np.int64, len(words)), minlength=SHAPES)
         counts[-1] += sum(map(bytes.__eq__, words, words[1:]))
