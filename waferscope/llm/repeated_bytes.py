@@ -35,7 +35,7 @@ from waferscope.llm.words import mixed, texts
 from waferscope.session import ship_package
 
 #: Bytes of an anchor.
-ANCHOR = 32
+ANCHOR = 24
 #: An anchor that occurs more often has its windows dealt out one by one.
 MOST = 10_000
 #: Bits of the bitmap of repeated anchors: at least and at most.
