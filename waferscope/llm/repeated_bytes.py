@@ -41,7 +41,7 @@ MOST = 10_000
 #: Bits of the bitmap of repeated anchors: at least and at most.
 LEAST_BITS, MOST_BITS = 20, 30
 #: Bytes of text handled at once, and bytes of different stretches sorted at once.
-_BLOCK, _SHARD = 2 << 20, 2 << 20
+_BLOCK, _SHARD = 1 << 20, 1 << 20
 _BUCKET_BITS = 15
 
 _TRAVEL = "key long, doc long, edition long, start long, size int, stretch binary"
