@@ -57,3 +57,34 @@ def test_reported_lines_match_numpy(spark, request, which):
             assert got[name]["slope" + level] == pytest.approx(slope, rel=1e-6, abs=1e-12), (name, level)
             assert got[name]["pval" + level] == pytest.approx(p, rel=1e-4, abs=1e-9), (name, level)
     assert checked > 40
+
+
+@pytest.mark.parametrize("which", ["small_dir", "mid_dir"])
+def test_split_weights_match_numpy(spark, request, which):
+    """Each level's three slopes on values without the factor's offsets, with lot means over all of a lot's rows."""
+    data_dir = request.getfixturevalue(which)
+    wafers, names = ws.wafers_with_period(spark, data_dir)
+    table = wafers.toPandas().rename(columns={"target_cd_shift_avg": "y", "carrier_id": "lot", "tool_chamber": "Tool/Chamber", "period": "time_cut"})
+    got = {(row["parameter"], row["factor"]): row for row in ws.split_weight_table(spark, data_dir).collect()}
+    several = 0
+    for factor in ("Tool/Chamber", "time_cut"):
+        rows = table[table[factor].notna()]
+        several += (rows.groupby("lot")[factor].nunique() > 1).sum()
+        for name in names:
+            both = rows[["lot", factor, name, "y"]].astype({name: float, "y": float}).rename(columns={name: "x"})
+            both[["x", "y"]] -= both.groupby(factor)[["x", "y"]].transform("mean")
+            both[["lx", "ly"]] = both.groupby("lot")[["x", "y"]].transform("mean")
+            both["wx"], both["wy"] = both["x"] - both["lx"], both["y"] - both["ly"]
+            once = both.drop_duplicates("lot")
+            pooled = [line(both["x"], both["y"]), line(once["lx"], once["ly"]), line(both["wx"], both["wy"])]
+            slope = 0.0 if None in pooled else pooled[0][0]
+            agreements = 0
+            for _, level in both.groupby(factor):
+                lots = level.drop_duplicates("lot")
+                for fit in (line(level["x"], level["y"]), line(level["wx"], level["wy"]), line(lots["lx"], lots["ly"])):
+                    agreements += fit is not None and slope * fit[0] > 0 and abs(fit[0]) > 0.05 * abs(slope)
+            levels = both[factor].nunique()
+            row = got[name, factor]
+            assert (row["levels"], row["agreements"]) == (levels, agreements), (name, factor)
+            assert row["weight"] == pytest.approx(agreements / (3 * levels))
+    assert several > 0

@@ -118,9 +118,12 @@ def stack_passes(cells: DataFrame, passes: Sequence[dict]) -> DataFrame:
 
 
 def level_moments(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[str] = ("lot",),
-                  by: Sequence[str] = (), rules: str = "v2") -> DataFrame:
+                  by: Sequence[str] = (), rules: str = "v2", spanning_lots: bool = False) -> DataFrame:
     """Moments of the wafer, lot and within-lot fits per ``keys + by``, one row per group.
 
+    Lot means are those of the lot's rows in the group or, with
+    ``spanning_lots``, of all its rows under ``keys``, whatever their group.
+
     Lot means come from a window over the cells of one lot (a handful of
     cells: one per module and period the lot touched). Group-level means are
     joined back from a per-group aggregate, which is small (one row per
@@ -132,11 +135,11 @@ def level_moments(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[str]
     xs, ys = _c("sx") - _c("dx"), _c(ym) - _c("dy")
     px, py = _c("pmx") - _c("dx"), _c("pmy") - _c("dy")
 
-    lot_w = Window.partitionBy(*lk)
+    lot_w = Window.partitionBy(*keys, *lot_keys) if spanning_lots else Window.partitionBy(*lk)
     c2 = cells.withColumns({
         "X": F.try_divide(F.sum(_c("nx") * xs).over(lot_w), F.sum("nx").over(lot_w)),
         "Y": F.try_divide(F.sum(_c(yc) * ys).over(lot_w), F.sum(yc).over(lot_w)),
-        "_lot_first": F.row_number().over(lot_w.orderBy(*[c for c in ("module", "period") if c in cells.columns])) == 1,
+        "_lot_first": F.row_number().over(Window.partitionBy(*lk).orderBy(*[c for c in ("module", "period") if c in cells.columns])) == 1,
     })
     means = c2.groupBy(*gk).agg(
         F.sum("np").alias("N"),
@@ -181,14 +184,14 @@ def level_moments(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[str]
 
 
 def multilevel_fits(cells: DataFrame, keys: Sequence[str], lot_keys: Sequence[str] = ("lot",),
-                    by: Sequence[str] = (), rules: str = "v2") -> DataFrame:
+                    by: Sequence[str] = (), rules: str = "v2", spanning_lots: bool = False) -> DataFrame:
     """Wafer (``w_``), lot (``l_``) and within-lot (``wl_``) fits plus spreads per group.
 
     Adds ``sigma_l`` (sample deviation of lot means of x), ``sigma_w`` (of the
     within-lot residuals of x), ``ratio_v2``, ``ratio_v1`` and ``x_constant``
     (x has a single value over its rows, up to rounding).
     """
-    mom = level_moments(cells, keys, lot_keys, by, rules)
+    mom = level_moments(cells, keys, lot_keys, by, rules, spanning_lots)
     xsc, ysc = _c("xscale"), _c("yscale")
     cols = {}
     cols.update(fit_columns("w_", _c("N"), _c("MX"), _c("MY"), _c("SXX"), _c("SYY"), _c("SXY"), xsc, ysc, rules))

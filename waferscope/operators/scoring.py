@@ -74,17 +74,18 @@ def v2_pass_fits(cells: DataFrame, keys: Sequence[str], module: str = "module",
     """All v2 passes in one stacked plan, keyed by ``keys + [pass, level]``.
 
     ``base``, ``module`` and ``period`` are the scoring passes (level ``*``);
-    ``split_module`` and ``split_period`` fit each level of the factor on its
-    own rows (lot means within the level) for the split weights.
+    ``split_module`` and ``split_period`` fit each level of the factor for the
+    split weights: on values without the factor's offsets, with lot means over
+    all levels that the lot touches.
     """
     passes = [{"name": "base"},
               {"name": "module", "f1": module},
               {"name": "period", "f1": period},
-              {"name": "split_module", "level": module},
-              {"name": "split_period", "level": period}]
+              {"name": "split_module", "f1": module, "level": module},
+              {"name": "split_period", "f1": period, "level": period}]
     st = stack_passes(cells, passes)
     pk = [*keys, "pass"]
-    fits = multilevel_fits(normalize(st, pk, "f1", "v2"), pk, by=["level"], rules="v2")
+    fits = multilevel_fits(normalize(st, pk, "f1", "v2"), pk, by=["level"], rules="v2", spanning_lots=True)
     return fits.withColumn("score", signal_score_v2())
 
 
@@ -92,8 +93,8 @@ def v2_split_weights(keys: Sequence[str], fits: DataFrame) -> DataFrame:
     """Split weight per ``keys + [pass]`` for the module and period passes.
 
     The pooled slope ``s`` is the factor pass's reported wafer slope (0 when
-    the pass is void). Each level is fitted on its own rows, lot means within
-    the level; a slope agrees when it has the sign of ``s`` and is not
+    the pass is void). Each level has three slopes: over its wafers, over their
+    deviations from the lot means, and over the means of its lots. A slope agrees when it has the sign of ``s`` and is not
     negligible. weight = agreements / (3 * levels), 0.75 with no levels.
     """
     pk = [*keys, "pass"]
