@@ -193,3 +193,60 @@ def test_landing_a_late_archive_keeps_the_other_modules_of_the_hour(spark, tmp_p
     land([("2026", "01", "B", 3), ("2026", "01", "C", 4)], "r2")
     found = lake.read_latest(spark, root, columns, ["year", "hour", "tool_chamber"]).collect()
     assert sorted((row["tool_chamber"], row["value"]) for row in found) == [("A", 1), ("B", 3), ("C", 4)]
+
+
+def test_an_archive_that_lands_again_changes_its_own_rows_alone(spark, tmp_path):
+    hour = dt.datetime(2026, 3, 2, 10)
+    # made up for the test: two modules' traces of one hour, and one of the hour after
+    runs = spark.createDataFrame(
+        [(f"J{k}", f"T1/C{k}", hour + dt.timedelta(minutes=5 + 30 * k), "PJ1/1", f"W0{k}", "LP1", "01") for k in (0, 1, 2)],
+        "jid string, tool_chamber string, start_time timestamp_ntz, pjid string, wafer_id string, load_port string, slot string")
+    name = {k: f"tickdata_20260302{clock}00_PJ1_1_W0{k}_LP1_01.csv" for k, clock in enumerate(("1005", "1035", "1105"))}
+    trace = lambda k, value: _zip([(name[k], _member([f"0.0,1,1,{value},,"])), ("other.csv", _member([]))])
+    columns = "archive_name string, tool_chamber string, hour_start timestamp_ntz, landed_at timestamp_ntz, content binary"
+    groups, lake_dir = _groups(spark), str(tmp_path / "lake")
+
+    def land(*archives) -> tuple[dict, list]:
+        rows = [(f"{k}.zip", f"T1/C{k}", hour, hour, content) for k, content in archives]
+        paths = ingest.land_traces(spark, spark.createDataFrame(rows, columns), runs, _tree(spark), groups, lake_dir)
+        ticks = ingest.read_raw_ticks(spark, paths["raw_ticks"]).collect()
+        rejects = lake.read_latest(spark, paths["rejects"], "archive_name string, tool_chamber string, reason string", ["archive_name"]).collect()
+        return {r["jid"]: r["sensors"]["chamber_pressure"] for r in ticks}, sorted(r["archive_name"] for r in rejects)
+
+    assert land((0, trace(0, 1.0)), (1, trace(1, 2.0))) == ({"J0": 1.0, "J1": 2.0}, ["0.zip", "1.zip"])
+    assert land((2, trace(2, 3.0))) == ({"J0": 1.0, "J1": 2.0, "J2": 3.0}, ["0.zip", "1.zip", "2.zip"])
+    assert land((0, trace(0, 4.0))) == ({"J0": 4.0, "J1": 2.0, "J2": 3.0}, ["0.zip", "1.zip", "2.zip"])
+    assert land((1, b"damaged")) == ({"J0": 4.0, "J2": 3.0}, ["0.zip", "1.zip", "2.zip"])
+    assert land((0, _zip([]))) == ({"J2": 3.0}, ["1.zip", "2.zip"])
+
+
+def test_one_hour_equals_its_part_of_the_whole_lake(spark, small_dir, tmp_path):
+    place = str(tmp_path / "lake")
+    whole = ingest.land_trace_hour(spark, small_dir)
+    as_set = lambda ticks: sorted((r["jid"], r["sequence"], r["file_name"], sorted(r["sensors"].items())) for r in ticks.collect())
+    archives = arc.read_archive_table(spark, small_dir)
+    hour = ingest.busiest_hour(archives)
+    part = whole.where((F.col("day") == f"{hour.day:02d}") & (F.col("hour") == f"{hour.hour:02d}"))
+    first = as_set(ingest.land_one_hour(spark, small_dir, lake=place))
+    assert first == as_set(part) and first
+    assert as_set(ingest.land_one_hour(spark, small_dir, hour, place)) == first
+    assert ingest.land_one_hour(spark, small_dir, dt.datetime(1999, 1, 1), place).count() == 0
+    assert as_set(ingest.read_raw_ticks(spark, f"{place}/raw_ticks")) == first
+    snapshot = lake.read_latest(spark, f"{place}/sensor_snapshot", ingest.SNAPSHOT_SCHEMA, ingest.PARTITIONS).select(*ingest.PARTITIONS).distinct().collect()
+    assert [tuple(r) for r in snapshot] == [tuple(f"{getattr(hour, k):02d}" for k in ingest.PARTITIONS)]
+
+
+def test_names_and_headers_do_not_need_ticks(spark, small_dir):
+    archives = _archives(spark)
+    whole = arc.unpack_archives(archives)
+    for depth in ("names", "headers"):
+        part = arc.unpack_archives(archives, depth=depth)
+        assert arc.ticks(part).count() == 0
+        assert sorted(map(tuple, arc.members(part).collect())) == sorted(map(tuple, arc.members(whole).collect()))
+        assert [r["archive_name"] for r in arc.rejects(part).collect()] == ["c_bad.zip"]
+    assert sorted(map(tuple, arc.header_sensors(part).collect())) == sorted(map(tuple, arc.header_sensors(whole).collect()))
+    counts = {tuple(r) for r in ingest.drop_empty_ticks(spark, small_dir).collect()}
+    ticks = arc.ticks(ingest.unpacked(spark, small_dir)).select("archive_name", "member", F.size("sensors").alias("n")).collect()
+    for archive, member, n, kept, dropped in counts:
+        sizes = [t["n"] for t in ticks if (t["archive_name"], t["member"]) == (archive, member)]
+        assert (n, kept, dropped) == (len(sizes), sum(x > 0 for x in sizes), sizes.count(0))

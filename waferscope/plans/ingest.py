@@ -90,11 +90,15 @@ def oes_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.oes_sensors(chamber_sensor_frame(spark, data_dir))
 
 
+def _starts_in(hour: dt.datetime) -> Column:
+    """Whether a run started in the clock hour that begins at ``hour``."""
+    start = F.col("start_time")
+    return (start >= F.lit(hour).cast("timestamp_ntz")) & (start < F.lit(hour + dt.timedelta(hours=1)).cast("timestamp_ntz"))
+
+
 def runs_in_hour(spark: SparkSession, data_dir: str, hour: dt.datetime = dt.datetime(2026, 3, 10, 14)) -> DataFrame:
     """Runs of known chambers that started in the clock hour beginning at ``hour``."""
-    lo = F.lit(hour).cast("timestamp_ntz")
-    hi = F.lit(hour + dt.timedelta(hours=1)).cast("timestamp_ntz")
-    runs = run_table(spark, data_dir).where((F.col("start_time") >= lo) & (F.col("start_time") < hi))
+    runs = run_table(spark, data_dir).where(_starts_in(hour))
     return cat.known_runs(runs, tree(spark, data_dir)).select("jid", "tool_chamber", "start_time", "end_time")
 
 
@@ -167,12 +171,16 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Trace archives
 
 
-def unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arc.unpack_archives(arc.read_archive_table(spark, data_dir))
+def unpacked(spark: SparkSession, data_dir: str, depth: str = "ticks") -> DataFrame:
+    return arc.unpack_archives(arc.read_archive_table(spark, data_dir), depth=depth)
 
 
-def read_trace_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-empty sensor cell of every readable archive, in long form."""
+def read_trace_archives(spark: SparkSession, data_dir: str, reject_path: str | None = None) -> DataFrame:
+    """Every non-empty sensor cell of every readable archive, in long form.
+
+    Unreadable archives are written as a table of their own, to ``reject_path`` or a new folder.
+    """
+    arc.rejects(unpacked(spark, data_dir, "names")).write.parquet(reject_path or new_work_dir(spark, "unreadable_archives"))
     return arc.sensor_readings(unpacked(spark, data_dir)).select(
         "archive_name", "member", "sequence", "time", "step", "sensor", "value")
 
@@ -180,7 +188,7 @@ def read_trace_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damaged archives, and the traces in readable ones whose name is no run's; written as a table of its own."""
     archives = arc.read_archive_table(spark, data_dir)
-    unpack = arc.unpack_archives(archives)
+    unpack = arc.unpack_archives(archives, depth="names")
     damaged = arc.rejects(unpack).select("archive_name", F.lit(None).cast("string").alias("member"), F.lit("damaged").alias("reason"))
     names = traced_runs(run_table(spark, data_dir)).select(F.col("file_name").alias("member"))
     unmatched = arc.members(unpack).select("archive_name", "member").distinct().join(names, "member", "left_anti").select(
@@ -194,26 +202,24 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_trace_names(spark: SparkSession, data_dir: str, wafer_tag: str = "EQ") -> DataFrame:
     """Start time, job, wafer, load port and slot recovered from each distinct member name."""
-    members = arc.members(unpacked(spark, data_dir)).select("member").distinct()
+    members = arc.members(unpacked(spark, data_dir, "names")).select("member").distinct()
     parts = parse_trace_name(F.col("member"), wafer_tag)
     return members.select("member", *[c.alias(n) for n, c in parts.items()])
 
 
 def drop_empty_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace member: tick lines, ticks with a sensor value, and ticks dropped as empty."""
-    u = unpacked(spark, data_dir)
-    g = arc.ticks(u).groupBy("archive_name", "member").agg(
-        F.count(F.lit(1)).alias("ticks"), F.count_if(F.size("sensors") > 0).alias("kept"))
-    m = arc.members(u).select("archive_name", "member").join(g, ["archive_name", "member"], "left")
-    ticks, kept = F.coalesce("ticks", F.lit(0)), F.coalesce("kept", F.lit(0))
-    return m.select("archive_name", "member", ticks.alias("ticks"), kept.alias("kept"), (ticks - kept).alias("dropped"))
+    tick = F.col("kind") == "tick"
+    counts = unpacked(spark, data_dir).where("member is not null").groupBy("archive_name", "member").agg(
+        F.count_if(tick).alias("ticks"), F.count_if(tick & (F.size("sensors") > 0)).alias("kept"))
+    return counts.withColumn("dropped", F.col("ticks") - F.col("kept"))
 
 
 def normalize_sensor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw sensor names (catalog members and trace headers) with their lake names."""
     catalog_names = cat.flatten_sensor_catalog(read_table(spark, data_dir, "sensor_groups")).select(
         F.explode("sensors").alias("s")).select(F.col("s.name").alias("raw"))
-    trace_names = arc.header_sensors(unpacked(spark, data_dir)).select(F.col("sensor").alias("raw"))
+    trace_names = arc.header_sensors(unpacked(spark, data_dir, "headers")).select(F.col("sensor").alias("raw"))
     raw = catalog_names.unionByName(trace_names).where(F.col("raw").isNotNull()).distinct()
     return raw.select("raw", clean_sensor_name(F.col("raw")).alias("cleaned"))
 
@@ -275,49 +281,81 @@ def landed_ticks(unpack: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFra
     landed = j.where(F.size("sensors") > 0).select(
         "jid", F.col("run_module").alias("tool_chamber"), "file_name", "time", "step", "sequence",
         clean_sensors(F.col("sensors")).alias("sensors"),
-        *[c.alias(n) for n, c in parts.items()])
+        *[c.alias(n) for n, c in parts.items()], "archive_name")
     members = arc.members(unpack)
     unmatched = members.join(r, members["member"] == r["file_name"], "left_anti").select(
         "archive_name", "tool_chamber", F.concat(F.lit("no run for member "), F.col("member")).alias("reason"))
     return landed, arc.rejects(unpack).unionByName(unmatched)
 
 
-#: What landing again replaces.
-TICK_UNIT = [*PARTITIONS, "tool_chamber"]
+#: Landing replaces whole archives: their ticks and their rejects.
+ARCHIVE_UNIT = ["archive_name"]
 
 
-def write_raw_ticks(landed: DataFrame, root: str, run_id: str | None = None) -> None:
-    """Write raw ticks partitioned by hour as a new run; readers see the latest run of each module's hour.
+def write_raw_ticks(landed: DataFrame, archives: DataFrame, root: str, run_id: str | None = None) -> None:
+    """Write the ticks of ``archives`` partitioned by hour as a new run; readers see each archive's latest run.
 
-    An archive holds one module's hour, so landing it again, or a late one,
-    leaves the other modules' ticks of that hour in place.
+    An archive that comes again, late, damaged or without ticks changes its own rows alone.
     """
-    lake_io.write_run(landed.select(*RAW_TICK_COLUMNS), root, run_id or lake_io.new_run_id(), PARTITIONS, TICK_UNIT)
+    lake_io.write_run(landed.select(*RAW_TICK_COLUMNS, *ARCHIVE_UNIT), root, run_id or lake_io.new_run_id(), PARTITIONS,
+                      ARCHIVE_UNIT, archives)
 
 
 def land_traces(spark: SparkSession, archives: DataFrame, runs: DataFrame, tree_df: DataFrame, groups: DataFrame,
-                lake: str) -> dict[str, str]:
-    """Land archives into ``lake``: raw ticks, rejects and the per-chamber sensor snapshot."""
+                lake: str, hour: dt.datetime | None = None) -> dict[str, str]:
+    """Land archives into ``lake``: raw ticks, rejects and the sensor snapshot per chamber (of one ``hour``, if given)."""
     unpack = arc.unpack_archives(archives).persist()
     run_id = lake_io.new_run_id()
     try:
         landed, rejects = landed_ticks(unpack, runs)
-        paths = {"raw_ticks": f"{lake}/raw_ticks", "rejects": f"{lake}/rejects", "sensor_snapshot": f"{lake}/sensor_snapshot"}
-        write_raw_ticks(landed, paths["raw_ticks"], run_id)
-        lake_io.write_run(rejects, paths["rejects"], run_id, unit=["archive_name"])
-        manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
+        paths = lake_paths(lake)
+        write_raw_ticks(landed, archives, paths["raw_ticks"], run_id)
+        lake_io.write_run(rejects, paths["rejects"], run_id, unit=ARCHIVE_UNIT, covers=archives)
+        started = runs if hour is None else runs.where(_starts_in(hour))
+        manifest = cat.export_manifest(started, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
         lake_io.write_run(cat.sensor_snapshot(manifest), paths["sensor_snapshot"], run_id, PARTITIONS)
     finally:
         unpack.unpersist()
     return paths
 
 
+def lake_paths(lake: str) -> dict[str, str]:
+    """Folders of the tables that landing writes."""
+    return {name: f"{lake}/{name}" for name in ("raw_ticks", "rejects", "sensor_snapshot")}
+
+
 def land_all(spark: SparkSession, data_dir: str, lake: str | None = None) -> dict[str, str]:
     lake = lake or new_work_dir(spark, "lake")
     return land_traces(spark, arc.read_archive_table(spark, data_dir), run_table(spark, data_dir),
                        tree(spark, data_dir), read_table(spark, data_dir, "sensor_groups"), lake)
 
 
+def busiest_hour(archives: DataFrame) -> dt.datetime | None:
+    """The hour with the most archives, the earliest of equally busy ones."""
+    counts = archives.groupBy("hour_start").agg(F.count_distinct("archive_name").alias("n"))
+    row = counts.orderBy(F.col("n").desc(), "hour_start").first()
+    return row and row["hour_start"]
+
+
+def land_one_hour(spark: SparkSession, data_dir: str, hour: dt.datetime | None = None, lake: str | None = None) -> DataFrame:
+    """Land the traces of the clock hour that begins at ``hour`` (default: the busiest) and return its ticks in the lake.
+
+    Late archives of the hour count too. Other hours, and archives of this
+    hour that are not in the archive table, stay as they are; an hour without archives
+    changes nothing.
+    """
+    lake = lake or new_work_dir(spark, "lake")
+    archives = arc.read_archive_table(spark, data_dir)
+    hour = hour or busiest_hour(archives)
+    if hour is None:
+        return read_raw_ticks(spark, lake_paths(lake)["raw_ticks"])
+    archives = archives.where(F.date_trunc("hour", "hour_start").cast("timestamp_ntz") == F.lit(hour).cast("timestamp_ntz"))
+    runs = run_table(spark, data_dir)
+    if archives.limit(1).count() and runs.where(_starts_in(hour)).limit(1).count():
+        land_traces(spark, archives, runs, tree(spark, data_dir), read_table(spark, data_dir, "sensor_groups"), lake, hour)
+    return read_raw_ticks(spark, lake_paths(lake)["raw_ticks"], [{k: f"{getattr(hour, k):02d}" for k in PARTITIONS}])
+
+
 INGEST_INPUTS = ["trace_archives", "run_list", "equipment_tree", "sensor_groups", "type_assignments"]
 _DONE: dict[tuple, dict[str, str]] = {}
 
@@ -358,7 +396,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_raw_ticks(spark: SparkSession, root: str, hours: list[dict] | None = None) -> DataFrame:
     """Raw ticks of the lake (optionally some hours); an absent lake or hour is no data."""
-    df = lake_io.read_latest(spark, root, RAW_TICK_SCHEMA, TICK_UNIT)
+    df = lake_io.read_latest(spark, root, f"{RAW_TICK_SCHEMA}, archive_name string", ARCHIVE_UNIT)
     if hours:
         cond = F.lit(False)
         for h in hours:

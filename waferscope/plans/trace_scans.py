@@ -28,7 +28,7 @@ def scan_ticks_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = traced_runs(run_table(spark, data_dir))
     runs = runs.select("tool_chamber", F.col("file_name").alias("member"), *[c.alias(n) for n, c in hour_partition(F.col("start_time")).items()])
-    headers = arc.header_sensors(unpacked(spark, data_dir)).select("member", clean_sensor_name(F.col("sensor")).alias("name"))
+    headers = arc.header_sensors(unpacked(spark, data_dir, "headers")).select("member", clean_sensor_name(F.col("sensor")).alias("name"))
     names = headers.join(runs, "member").groupBy(*SCAN).agg(F.sort_array(F.collect_set("name")).alias("names"))
     module = F.col("tool_chamber")
     return _aligned(land_trace_hour(spark, data_dir), names).select(
@@ -59,7 +59,7 @@ def missing_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     name = trace_file_name(F.col("start_time"), F.col("pjid"), F.col("wafer_id"), F.col("load_port"), F.col("slot"))
     runs = run_table(spark, data_dir).where("jid is not null").select("jid", "tool_chamber", hour("start_time").alias("hour"), name.alias("member"))
     missing = runs.join(land_trace_hour(spark, data_dir).select("jid").distinct(), "jid", "left_anti")
-    unpack = unpacked(spark, data_dir)
+    unpack = unpacked(spark, data_dir, "names")
     arrived = arc.members(unpack).select("member").distinct().withColumn("arrived", F.lit(True))
     archives = arc.read_archive_table(spark, data_dir).select("archive_name", "tool_chamber", hour("hour_start").alias("hour"))
     damaged = archives.join(arc.rejects(unpack).select("archive_name"), "archive_name", "left_semi").select(

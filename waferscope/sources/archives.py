@@ -45,28 +45,33 @@ def _integer(text: str) -> int | None:
     return int(v) if v is not None and math.isfinite(v) else None
 
 
-def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAMBLE_LINES) -> list[dict]:
-    """Rows for one archive: a ``member`` row per CSV member and a ``tick`` row per tick line, or one ``reject`` row."""
+def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAMBLE_LINES, depth: str = "ticks") -> list[dict]:
+    """Rows for one archive: a ``member`` row per CSV member and a ``tick`` row per tick line, or one ``reject`` row.
+
+    ``depth`` says how far members are parsed: to their ``names``, their ``headers`` or their ``ticks``.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         infos = zf.infolist()
         latest = {}
         for info in infos:
             latest[info.filename] = info
-        members = [(n, i) for n, i in latest.items() if n.lower().endswith(".csv")]
-        texts = [(n, zf.read(i).decode("utf-8", errors="replace")) for n, i in members]
+        members = [(n, i) for n, i in latest.items() if n.endswith(".csv")]
+        texts = [(n, zf.read(i)) for n, i in members]
     except Exception as exc:
         return [{"kind": "reject", "archive_name": name, "tool_chamber": module, "member": None, "time": None,
                  "step": None, "sequence": None, "sensors": None, "reason": f"unreadable archive: {type(exc).__name__}"}]
     rows = []
-    for member, text in texts:
-        lines = text.splitlines()
+    for member, data in texts:
+        if depth == "headers":
+            data = b"\n".join(data.split(b"\n", preamble + 1)[: preamble + 1])
+        lines = data.decode("utf-8", errors="replace").splitlines() if depth != "names" else []
         header = lines[preamble].split(",") if len(lines) > preamble else []
         sensors = header[3:]
         # the member row lists the header's sensor names (values left empty)
         rows.append({"kind": "member", "archive_name": name, "tool_chamber": module, "member": member, "time": None,
                      "step": None, "sequence": None, "sensors": {s: None for s in sensors}, "reason": None})
-        if len(lines) <= preamble:
+        if depth != "ticks":
             continue
         for line in lines[preamble + 1:]:
             if not line.strip():
@@ -85,21 +90,21 @@ def unpack_archive(name: str, module: str, content: bytes, preamble: int = PREAM
     return rows
 
 
-def unpack_archives(archives: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
+def unpack_archives(archives: DataFrame, preamble: int = PREAMBLE_LINES, depth: str = "ticks") -> DataFrame:
     """Unpack ``(archive_name, tool_chamber, content)`` rows; identical re-sent archives count once.
 
     Output (``UNPACKED_SCHEMA``): ``kind`` is ``member``, ``tick`` or ``reject``.
+    Queries on names or headers pass that as ``depth``, so that no tick is parsed for them.
     """
     ship_package(archives.sparkSession)
     columns = ["kind", "archive_name", "tool_chamber", "member", "time", "step", "sequence", "sensors", "reason"]
 
     def run(batches):
         for pdf in batches:
-            out = []
             for name, module, content in zip(pdf["archive_name"], pdf["tool_chamber"], pdf["content"]):
-                out.extend(unpack_archive(name, module, bytes(content) if content is not None else b"", preamble))
-            if out:
-                yield pd.DataFrame(out, columns=columns)
+                rows = unpack_archive(name, module, bytes(content) if content is not None else b"", preamble, depth)
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
 
     src = archives.dropDuplicates(["archive_name"]).select("archive_name", "tool_chamber", "content")
     return src.mapInPandas(run, UNPACKED_SCHEMA)

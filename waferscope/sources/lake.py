@@ -31,28 +31,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_run(df: DataFrame, root: str, run_id: str, partitions: Sequence[str] = (), unit: Sequence[str] = ()) -> None:
-    """Write ``df`` as run ``run_id`` of ``root`` and index what it wrote by ``unit`` (else by partition)."""
+def write_run(df: DataFrame, root: str, run_id: str, partitions: Sequence[str] = (), unit: Sequence[str] = (),
+              covers: DataFrame | None = None) -> None:
+    """Write ``df`` as run ``run_id`` of ``root`` and index which ``unit`` (else partition) it replaces.
+
+    That is every unit with rows or, if given, every row of ``covers``. A
+    covered unit without rows thereby loses the rows that earlier runs wrote.
+    The index comes last, so a run that failed half-way stays invisible.
+    """
     path = f"{root}/run={run_id}"
     writer = df.write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
     unit = unit or partitions
-    # Of the rows as written, so that the index and the data cannot differ.
-    keys = df.sparkSession.read.schema(df.schema).parquet(path).select(*unit).distinct() if unit else df.sparkSession.range(1).select()
+    if covers is None and unit:
+        # Of the rows as written, so that the index and the data cannot differ.
+        covers = df.sparkSession.read.schema(df.schema).parquet(path)
+    keys = covers.select(*unit).distinct() if unit else df.sparkSession.range(1).select()
     keys.withColumn("run", F.lit(run_id)).write.mode("errorifexists").parquet(f"{root}/_index/run={run_id}")
 
 
-def read_latest(spark: SparkSession, root: str, schema: str, partitions: Sequence[str] = ()) -> DataFrame:
-    """Rows of ``root`` from the latest run of each of ``partitions``, or other unit it was indexed by (empty when absent)."""
+def read_latest(spark: SparkSession, root: str, schema: str, unit: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``root`` from the latest run that replaced their ``unit`` (empty when absent).
+
+    The rows are compared with the list of replaced units alone, which is
+    short: it holds what was landed more than once.
+    """
     if not exists(spark, f"{root}/_index"):
         return spark.createDataFrame([], schema)
     index = spark.read.parquet(f"{root}/_index")
-    latest = index.groupBy(*partitions).agg(F.max("run").alias("run")) if partitions else index.agg(
-        F.max("run").alias("run"))
-    data = spark.read.schema(f"{schema}, run string").parquet(root)
-    return data.join(latest, [*partitions, "run"], "left_semi").drop("run")
+    data = spark.read.schema(f"{schema}, run string").parquet(root).join(index.select("run").distinct(), "run", "left_semi")
+    latest = index.groupBy(*unit).agg(F.max("run").alias("latest"))
+    old = (index.join(latest, list(unit)) if unit else index.crossJoin(latest)).where("run < latest").select(*unit, "run")
+    return data.join(old, [*unit, "run"], "left_anti").drop("run")
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
