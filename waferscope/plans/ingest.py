@@ -31,6 +31,7 @@ from waferscope.operators import catalog as cat
 from waferscope.session import new_work_dir
 from waferscope.sources import archives as arc
 from waferscope.sources import lake as lake_io
+from waferscope.sources.lake import kept_result
 from waferscope.sources.tables import read_table, run_table
 
 PARTITIONS = ["year", "month", "day", "hour"]
@@ -74,10 +75,11 @@ def chamber_sensor_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chamber_sensors(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
     """Sensor groups copied to every chamber of a tool; saved once and reused when already present."""
-    path = cache_path or new_work_dir(spark, "chamber_sensors")
-    if not _exists(spark, path):
-        chamber_sensor_frame(spark, data_dir).write.mode("ignore").parquet(path)
-    return spark.read.parquet(path)
+    make = lambda path: chamber_sensor_frame(spark, data_dir).write.parquet(path)
+    if cache_path and not _exists(spark, cache_path):
+        make(cache_path)
+    return spark.read.parquet(cache_path or kept_result(
+        spark, "chamber_sensors", [data_dir, lake_io.table_states(spark, data_dir, ["equipment_tree", "sensor_groups"])], make))
 
 
 def process_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,38 +358,14 @@ def land_one_hour(spark: SparkSession, data_dir: str, hour: dt.datetime | None =
     return read_raw_ticks(spark, lake_paths(lake)["raw_ticks"], [{k: f"{getattr(hour, k):02d}" for k in PARTITIONS}])
 
 
+CATALOG_NAMES = ["equipment", "chamber", "recipe", "wafer_operation_log", "equipment_structure", "equipment_type_structure"]
 INGEST_INPUTS = ["trace_archives", "run_list", "equipment_tree", "sensor_groups", "type_assignments"]
-_DONE: dict[tuple, dict[str, str]] = {}
-
-
-def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Size and modification time of every input table (file-system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in INGEST_INPUTS:
-        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            parts.append((name, fs.getFileStatus(p).getModificationTime(), fs.getContentSummary(p).getLength()))
-    return tuple(parts)
-
-
-def _once(spark: SparkSession, data_dir: str, what: str, make) -> dict[str, str]:
-    """Run ``make`` once per application, data folder and input state; later calls reuse its output folders.
-
-    Outputs are write-once folders, so a reused result is exactly what the
-    first call wrote; any change to an input table's files starts a new run.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, what, _inputs_fingerprint(spark, data_dir))
-    if key not in _DONE:
-        _DONE[key] = make()
-    return _DONE[key]
 
 
 def landed_lake(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The lake of all landed archives of ``data_dir`` (landed once per input state)."""
-    return _once(spark, data_dir, "lake", lambda: land_all(spark, data_dir))
+    return lake_paths(kept_result(spark, "lake", [data_dir, lake_io.table_states(spark, data_dir, INGEST_INPUTS)],
+                                  lambda path: land_all(spark, data_dir, path)))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -502,12 +480,13 @@ def curate(spark: SparkSession, raw_root: str, snapshot_root: str, runs: DataFra
 
 def curated(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Catalog and cleaned ticks from the landed lake (curated once per input state)."""
-    def make() -> dict[str, str]:
+    def make(path: str) -> None:
         lake = landed_lake(spark, data_dir)
-        return curate(spark, lake["raw_ticks"], lake["sensor_snapshot"], run_table(spark, data_dir),
-                      read_table(spark, data_dir, "type_assignments"), new_work_dir(spark, "curate"))
+        curate(spark, lake["raw_ticks"], lake["sensor_snapshot"], run_table(spark, data_dir),
+               read_table(spark, data_dir, "type_assignments"), path)
 
-    return _once(spark, data_dir, "curated", make)
+    out = kept_result(spark, "curated", [data_dir, lake_io.table_states(spark, data_dir, INGEST_INPUTS)], make)
+    return {name: f"{out}/catalog/{name}" for name in CATALOG_NAMES} | {"cleaned_ticks": f"{out}/cleaned_ticks"}
 
 
 def read_cleaned(spark: SparkSession, root: str, type_structure: DataFrame | None = None) -> DataFrame:

@@ -12,12 +12,15 @@ never mixes with the data.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waferscope.session import checkpoint_root
+
 
 def new_run_id() -> str:
     """A new id that sorts after every id made before it (UTC time, then a random suffix)."""
@@ -116,3 +119,30 @@ def read_committed(spark: SparkSession, commits_root: str, root: str, schema: st
         return spark.createDataFrame([], schema)
     data = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(root)
     return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
+def kept_result(spark: SparkSession, name: str, inputs: object, make: Callable[[str], None]) -> str:
+    """The folder that ``make`` filled for these ``inputs``; it runs only if no complete one is there.
+
+    Results lie below the shared work folder, under a name made from ``inputs``
+    (anything with a stable ``repr``), so all jobs of an application find them.
+    """
+    base = f"{checkpoint_root(spark).rstrip('/')}/{name}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
+    done = committed(spark, base).first()
+    if done is None:
+        attempt = new_run_id()
+        make(f"{base}/{attempt}")
+        commit_attempt(spark, base, 0, attempt)
+        done = committed(spark, base).first()
+    return f"{base}/{done['attempt']}"
+
+
+def table_states(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> list[tuple]:
+    """Name, size and modification time of each table's files, to tell whether a kept result is still right."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            found.append((name, files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()))
+    return found

@@ -98,10 +98,6 @@ def land_stream(spark: SparkSession, source: str, runs: DataFrame, tree_df: Data
     _run_stream(spark, source, checkpoint, handle, max_files)
 
 
-CATALOG_NAMES = ["equipment", "chamber", "recipe", "wafer_operation_log", "equipment_structure",
-                 "equipment_type_structure"]
-
-
 def _latest_catalog(spark: SparkSession, out: str, batch_id: int) -> dict[str, DataFrame] | None:
     """The catalog snapshot of the latest committed batch before ``batch_id``."""
     chosen = lake_io.committed(spark, out).where(F.col("batch_id") < batch_id).orderBy(
@@ -109,7 +105,7 @@ def _latest_catalog(spark: SparkSession, out: str, batch_id: int) -> dict[str, D
     if chosen is None:
         return None
     b, a = chosen["batch_id"], chosen["attempt"]
-    return {n: spark.read.parquet(f"{out}/catalog/{n}/batch_id={b}/attempt={a}") for n in CATALOG_NAMES}
+    return {n: spark.read.parquet(f"{out}/catalog/{n}/batch_id={b}/attempt={a}") for n in ig.CATALOG_NAMES}
 
 
 def curate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, types: DataFrame,
@@ -121,7 +117,7 @@ def curate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: Dat
     old = _latest_catalog(spark, out, batch_id)
     tables = ig.catalog_tables(landed, runs, types, snapshot, old)
     written = {}
-    for name in CATALOG_NAMES:
+    for name in ig.CATALOG_NAMES:
         path = lake_io.write_attempt(tables[name], f"{out}/catalog/{name}", batch_id, attempt)
         written[name] = spark.read.parquet(path)
     cleaned = ig.cleaned_ticks(landed, runs, written)
