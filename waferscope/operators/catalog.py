@@ -187,17 +187,26 @@ def update_chamber_sensors(chambers: DataFrame, snapshot: DataFrame, hours: Data
 
 
 def upsert_recipes(landed: DataFrame, types: DataFrame, old: DataFrame | None = None) -> DataFrame:
-    """Unseen recipe pairs with the step list of their first hour's first chamber."""
-    per = landed.groupBy("system_recipe", "process_recipe", _hour_key().alias("hk"), "tool_chamber").agg(
-        F.sort_array(F.collect_set(F.col("step").cast("int"))).alias("steps"))
-    first = per.groupBy("system_recipe", "process_recipe").agg(
-        F.min_by("steps", F.struct("hk", "tool_chamber")).alias("step_list"))
+    """Recipe pairs with the step list of their first hour's first chamber, which ``first_seen`` names.
+
+    What comes later never changes a list. A late archive of an earlier hour
+    does, so the table is the same in whatever order archives land.
+    """
+    seen = F.concat_ws(" ", _hour_key(), "tool_chamber")
+    per = landed.groupBy("system_recipe", "process_recipe", seen.alias("first_seen")).agg(
+        F.sort_array(F.collect_set(F.col("step").cast("int"))).alias("step_list"))
     al = assignments(types, "recipe").select(F.col("name").alias("process_recipe"),
                                              F.col("owner").alias("system_recipe"), F.col("label").alias("alias"))
+    first = per.groupBy("system_recipe", "process_recipe").agg(
+        F.min_by(F.struct("first_seen", "step_list"), "first_seen").alias("first")).select("system_recipe", "process_recipe", "first.*")
     new = first.join(al, ["system_recipe", "process_recipe"], "left").select(
         stable_id(F.col("system_recipe"), F.col("process_recipe")).alias("id"), "system_recipe", "process_recipe",
-        "step_list", "alias")
-    return insert_absent(old, new, ["system_recipe", "process_recipe"])
+        "step_list", "alias", "first_seen")
+    if old is None:
+        return new
+    row = F.struct(*new.columns)
+    return old.unionByName(new).groupBy(F.col("system_recipe").alias("_s"), F.col("process_recipe").alias("_p")).agg(
+        F.min_by(row, "first_seen").alias("row")).select("row.*")
 
 
 def upsert_operation_log(landed: DataFrame, runs: DataFrame, equipment: DataFrame, chambers: DataFrame,

@@ -28,7 +28,7 @@ from waferscope.functions.names import (
     trace_file_name,
 )
 from waferscope.operators import catalog as cat
-from waferscope.session import new_work_dir
+from waferscope.session import materialize, new_work_dir
 from waferscope.sources import archives as arc
 from waferscope.sources import lake as lake_io
 from waferscope.sources.lake import kept_result
@@ -401,15 +401,21 @@ def _with_run_fields(landed: DataFrame, runs: DataFrame) -> DataFrame:
 
 def catalog_tables(landed: DataFrame, runs: DataFrame, types: DataFrame, snapshot: DataFrame,
                    old: dict[str, DataFrame] | None = None, now: Column | None = None) -> dict[str, DataFrame]:
-    """All catalog tables after applying ``landed`` ticks to ``old`` (empty when None)."""
+    """All catalog tables after applying ``landed`` ticks to ``old`` (empty when None).
+
+    The ticks are read once, for a row per run; all tables come from those
+    rows. The result does not depend on the order in which archives land.
+    """
     old = old or {}
-    meta = _with_run_fields(landed, runs)
-    hours = landed.select(*PARTITIONS).distinct()
+    landed = materialize(landed.groupBy("jid", "tool_chamber", *PARTITIONS).agg(F.collect_set("step").alias("steps")))
+    meta = _with_run_fields(landed, runs).withColumn("step", F.explode_outer("steps"))
     equipment = cat.upsert_equipment(landed, types, old.get("equipment"))
     chambers = cat.upsert_chambers(landed, types, snapshot, old.get("chamber"))
-    chambers = cat.update_chamber_sensors(chambers, snapshot, hours)
     recipes = cat.upsert_recipes(meta, types, old.get("recipe"))
     log = cat.upsert_operation_log(landed, runs, equipment, chambers, recipes, old.get("wafer_operation_log"), now)
+    # Of all hours landed so far, since a late archive must not bring back an older list.
+    hours = log.select(*[c.alias(n) for n, c in hour_partition(F.col("start_time")).items()]).distinct()
+    chambers = cat.update_chamber_sensors(chambers, snapshot, hours)
     structure = cat.upsert_equipment_structure(log, equipment, chambers, recipes, old.get("equipment_structure"))
     type_structure = cat.upsert_type_structure(structure, chambers, recipes, old.get("equipment_type_structure"), now)
     return {"equipment": equipment, "chamber": chambers, "recipe": recipes, "wafer_operation_log": log,
