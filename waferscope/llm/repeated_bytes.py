@@ -132,7 +132,7 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
 
 def _edition(text: bytes) -> int:
     """Tells apart different texts under one id."""
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+    return xxhash.xxh3_64_intdigest(text) >> 33
 
 
 def _merged(rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

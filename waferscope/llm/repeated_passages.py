@@ -9,7 +9,7 @@ windows whose anchor may occur in several documents are grouped exactly, and no
 repeat is lost. The sketch is a bitmap of bounded size; when a corpus outgrows
 it, more windows pass the screen, and the result stays the same.
 
-The windows that pass are dealt out once, by their 128-bit hash. Sorted by
+The windows that pass are dealt out once, by their 96-bit hash. Sorted by
 document within a hash, all but those of the first document are repeats. A
 batch of documents sends a window for its first document only, so a passage
 that very many documents share does not fill one task.
@@ -104,9 +104,9 @@ def _edition(text: bytes) -> int:
     return zlib.crc32(text) - (1 << 31)
 
 
-def _double(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both halves of the 128-bit hash of each window."""
-    return run_hashes(words, window), run_hashes(mixed(words + np.uint64(1)), window)
+def _parts(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both parts of the 96-bit hash of each window."""
+    return run_hashes(words, window), (run_hashes(mixed(words + np.uint64(1)), window) >> np.uint64(32)).astype(np.uint32)
 
 
 def _suspects(window: int, bits: int, sketch):
@@ -121,7 +121,7 @@ def _suspects(window: int, bits: int, sketch):
             for bitmap, cells in zip(sketch.value, _cells(least, bits), strict=True):
                 passed &= (bitmap[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
             if passed.any():
-                high, low = (half[passed] for half in _double(words, window))
+                high, low = (part[passed] for part in _parts(words, window))
                 once = np.unique(high, return_index=True)[1]
                 start = np.flatnonzero(passed)[once]
                 parts.append((high[once], low[once], np.full(len(once), key), np.full(len(once), _edition(text), np.int32), start.astype(np.int32)))
@@ -129,7 +129,7 @@ def _suspects(window: int, bits: int, sketch):
         order = np.lexsort((ids, low, high))
         high, low, ids, edition, start = (x[order] for x in (high, low, ids, edition, start))
         known = ids > _first(high, low, ids)
-        columns = [high.view(np.int64), low.view(np.int64), ids.astype(np.int64), edition.astype(np.int32), start.astype(np.int32), known]
+        columns = [high.view(np.int64), low.astype(np.uint32).view(np.int32), ids.astype(np.int64), edition.astype(np.int32), start.astype(np.int32), known]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["high", "low", "id", "edition", "start", "known"])
 
     return suspects
@@ -204,7 +204,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     bits = min(max(int(size // 4).bit_length(), LEAST_BITS), MOST_BITS)
     sketch = spark.sparkContext.broadcast(repeated_cells(source, window, bits))
     suspects = map_batches(source.where("id is not null"), _suspects(window, bits, sketch),
-                           "high long, low long, id long, edition int, start int, known boolean")
+                           "high long, low int, id long, edition int, start int, known boolean")
     # A known repeat needs no comparison, only the way back to its document; alone under its key it is cheap to carry along.
     place = F.when(F.col("known"), F.xxhash64("id", "start")).otherwise(F.col("high"))
     dealt = suspects.repartition(place).sortWithinPartitions("known", "high", "low", "id")
