@@ -13,6 +13,7 @@ exactly that hour).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -400,24 +401,30 @@ def _with_run_fields(landed: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def catalog_tables(landed: DataFrame, runs: DataFrame, types: DataFrame, snapshot: DataFrame,
-                   old: dict[str, DataFrame] | None = None, now: Column | None = None) -> dict[str, DataFrame]:
+                   old: dict[str, DataFrame] | None = None, now: Column | None = None,
+                   keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> dict[str, DataFrame]:
     """All catalog tables after applying ``landed`` ticks to ``old`` (empty when None).
 
     The ticks are read once, for a row per run; all tables come from those
     rows. The result does not depend on the order in which archives land.
+    ``keep`` gets each table by name as soon as it is known and may return a
+    written copy, from which the next tables then come.
     """
     old = old or {}
     landed = materialize(landed.groupBy("jid", "tool_chamber", *PARTITIONS).agg(F.collect_set("step").alias("steps")))
     meta = _with_run_fields(landed, runs).withColumn("step", F.explode_outer("steps"))
-    equipment = cat.upsert_equipment(landed, types, old.get("equipment"))
+    equipment = keep("equipment", cat.upsert_equipment(landed, types, old.get("equipment")))
     chambers = cat.upsert_chambers(landed, types, snapshot, old.get("chamber"))
-    recipes = cat.upsert_recipes(meta, types, old.get("recipe"))
-    log = cat.upsert_operation_log(landed, runs, equipment, chambers, recipes, old.get("wafer_operation_log"), now)
+    recipes = keep("recipe", cat.upsert_recipes(meta, types, old.get("recipe")))
+    log = keep("wafer_operation_log",
+               cat.upsert_operation_log(landed, runs, equipment, chambers, recipes, old.get("wafer_operation_log"), now))
     # Of all hours landed so far, since a late archive must not bring back an older list.
     hours = log.select(*[c.alias(n) for n, c in hour_partition(F.col("start_time")).items()]).distinct()
-    chambers = cat.update_chamber_sensors(chambers, snapshot, hours)
-    structure = cat.upsert_equipment_structure(log, equipment, chambers, recipes, old.get("equipment_structure"))
-    type_structure = cat.upsert_type_structure(structure, chambers, recipes, old.get("equipment_type_structure"), now)
+    chambers = keep("chamber", cat.update_chamber_sensors(chambers, snapshot, hours))
+    structure = keep("equipment_structure",
+                     cat.upsert_equipment_structure(log, equipment, chambers, recipes, old.get("equipment_structure")))
+    type_structure = keep("equipment_type_structure",
+                          cat.upsert_type_structure(structure, chambers, recipes, old.get("equipment_type_structure"), now))
     return {"equipment": equipment, "chamber": chambers, "recipe": recipes, "wafer_operation_log": log,
             "equipment_structure": structure, "equipment_type_structure": type_structure}
 
@@ -444,16 +451,6 @@ def restrict_to_type(cleaned: DataFrame, type_structure: DataFrame) -> DataFrame
     return j.withColumn("sensors", sensors).select(*CLEAN_TICK_COLUMNS)
 
 
-def write_catalog(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each catalog table as a new run of its folder; ``read_catalog`` reads the latest."""
-    run_id = lake_io.new_run_id()
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{root}/{name}"
-        lake_io.write_run(df, paths[name], run_id)
-    return paths
-
-
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The latest snapshot of one catalog table."""
     df = lake_io.read_latest_table(spark, path)
@@ -475,13 +472,15 @@ def curate(spark: SparkSession, raw_root: str, snapshot_root: str, runs: DataFra
     """Update the catalog from landed ticks and write cleaned ticks per equipment type."""
     landed = read_raw_ticks(spark, raw_root, hours)
     snapshot = read_snapshot(spark, snapshot_root)
-    tables = catalog_tables(landed, runs, types, snapshot)
-    cat_root = f"{out}/catalog"
-    paths = write_catalog(tables, cat_root)
-    written = {k: read_catalog(spark, v) for k, v in paths.items()}
+    paths, run_id = {name: f"{out}/catalog/{name}" for name in CATALOG_NAMES}, lake_io.new_run_id()
+
+    def keep(name: str, table: DataFrame) -> DataFrame:
+        lake_io.write_run(table, paths[name], run_id)
+        return read_catalog(spark, paths[name])
+
+    written = catalog_tables(landed, runs, types, snapshot, keep=keep)
     write_cleaned(cleaned_ticks(landed, runs, written), f"{out}/cleaned_ticks", spark)
-    paths["cleaned_ticks"] = f"{out}/cleaned_ticks"
-    return paths
+    return paths | {"cleaned_ticks": f"{out}/cleaned_ticks"}
 
 
 def curated(spark: SparkSession, data_dir: str) -> dict[str, str]:

@@ -115,11 +115,8 @@ def curate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: Dat
     landed = land_batch(spark, batch, batch_id, runs, lake, attempt)
     snapshot = ig.read_snapshot(spark, f"{lake}/sensor_snapshot")
     old = _latest_catalog(spark, out, batch_id)
-    tables = ig.catalog_tables(landed, runs, types, snapshot, old)
-    written = {}
-    for name in ig.CATALOG_NAMES:
-        path = lake_io.write_attempt(tables[name], f"{out}/catalog/{name}", batch_id, attempt)
-        written[name] = spark.read.parquet(path)
+    keep = lambda name, table: spark.read.parquet(lake_io.write_attempt(table, f"{out}/catalog/{name}", batch_id, attempt))
+    written = ig.catalog_tables(landed, runs, types, snapshot, old, keep=keep)
     cleaned = ig.cleaned_ticks(landed, runs, written)
     done = _earlier(spark, out, "cleaned_ticks", ig.CLEAN_TICK_SCHEMA, batch_id).select("jid").distinct()
     lake_io.write_attempt(cleaned.join(done, "jid", "left_anti"), f"{out}/cleaned_ticks", batch_id, attempt,
