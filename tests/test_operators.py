@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from waferscope.operators.moments import cell_moments, multilevel_fits
 from waferscope.operators.neighbors import influence_fold, pair_statistics, pair_sums
-from waferscope.operators.ranking import positions
+from waferscope.operators.ranking import grouped_quantiles, positions
+from waferscope.operators.yield_model import iqr_filter
 
 
 def test_positions_match_row_number_with_a_hot_group(spark):
@@ -92,23 +95,45 @@ def test_moment_rollup_matches_direct_fits(spark):
     assert fits["sigma_l"] == pytest.approx(pdf.groupby("lot")["x"].mean().dropna().std(ddof=1), rel=1e-9)
 
 
-def test_sorted_quantiles_equal_in_memory_quantiles(spark):
-    import datetime as dt
-
-    from waferscope.operators.ranking import grouped_quantiles
-
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_quantiles_of_groups_equal_numpy(spark, few_groups):
+    """Groups on both sides of the sketch's size, one with half of all rows, ties, null keys and missing values."""
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"g": rng.choice(["hot", "tied", "a", None], 60_000, p=[0.5, 0.3, 0.1, 0.1]), "v": rng.normal(size=60_000)})
+    pdf.loc[pdf["g"] == "tied", "v"] = rng.integers(0, 3, (pdf["g"] == "tied").sum())
+    small = pd.DataFrame({"g": [f"s{n}" for n in range(1, 9) for _ in range(n)], "v": rng.normal(size=36)})
+    pdf = pd.concat([pdf, small], ignore_index=True)
+    df = spark.createDataFrame([(g if isinstance(g, str) else None, float(v)) for g, v in pdf.itertuples(index=False)] + [("a", None), ("a", float("nan")), ("void", None)],
+                               "g string, v double").repartition(7)
+    probs = [0.0, 0.25, 0.5, 0.9999, 1.0]
+    got = {r["g"]: r["q"] for r in grouped_quantiles(df, ["g"], "v", probs, few_groups).collect()}
+    want = {g if isinstance(g, str) else None: np.quantile(part["v"], probs) for g, part in pdf.groupby("g", dropna=False)}
+    assert got.keys() == want.keys()
+    for g, q in want.items():
+        assert got[g] == pytest.approx(q, abs=1e-12)
+    assert grouped_quantiles(df, [], "v", probs).first()["q"] == pytest.approx(np.quantile(pdf["v"], probs), abs=1e-12)
+    assert grouped_quantiles(df.where("false"), [], "v", probs).count() == 0
+
+
+def test_outlier_fences_follow_each_other(spark):
+    """Later columns' quartiles leave out what earlier columns dropped."""
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame(rng.standard_t(1.2, size=(400, 6)), columns=list("abcdef"))
+    pdf["d"] = pdf["a"] * 3 + pdf["d"]
+    pdf.loc[::40, "c"] = None
+    left = pdf
+    for c in pdf:
+        q1, q3 = np.quantile(left[c].dropna(), [0.25, 0.75])
+        left = left[left[c].between(q1 - 2 * (q3 - q1), q3 + 2 * (q3 - q1))]
+    df = spark.createDataFrame([(i, *(None if v != v else float(v) for v in row)) for i, row in zip(pdf.index, pdf.to_numpy())],
+                               "id long, a double, b double, c double, d double, e double, f double")
+    assert 0 < len(left) < 300
+    assert sorted(r["id"] for r in iqr_filter(df, list("abcdef"), 2.0).collect()) == list(left.index)
+    assert iqr_filter(df.withColumn("b", F.lit(None).cast("double")), list("abc")).count() == 0
+
+
+def test_positions_follow_timestamps(spark):
     rng = random.Random(11)
-    rows = [("hot" if rng.random() < 0.5 else f"g{rng.randrange(4)}", float(rng.randrange(40)) if rng.random() > 0.05
-             else None) for _ in range(2000)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    fast = {r["g"]: r["q"] for r in grouped_quantiles(df, ["g"], "v", probs).collect()}
-    exact = {r["g"]: r["q"] for r in grouped_quantiles(df, ["g"], "v", probs, in_memory_limit=0).collect()}
-    assert fast.keys() == exact.keys()
-    for k in fast:
-        assert exact[k] == pytest.approx(fast[k])
-    whole = grouped_quantiles(df, [], "v", probs, in_memory_limit=0).first()["q"]
-    assert whole == pytest.approx(grouped_quantiles(df, [], "v", probs).first()["q"])
     t0 = dt.datetime(2026, 3, 2)
     times = spark.createDataFrame([(f"g{i % 3}", t0 + dt.timedelta(minutes=rng.randrange(500)), i) for i in range(600)],
                                   "g string, t timestamp_ntz, id int")

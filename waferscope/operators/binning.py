@@ -25,15 +25,15 @@ def exact_edges(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES,
                 by: str | None = None, is_time: bool = False) -> dict:
     """Exact quantiles with linear interpolation between order statistics (position p*(n-1)).
 
-    Computed by a distributed sort (``grouped_quantiles``), so memory does not
-    grow with the number of distinct values. Returns ``{group: (min, [edges...], max)}``
+    Only values close to an edge are sorted (``grouped_quantiles``). The groups
+    must be few, as their edges are collected. Returns ``{group: (min, [edges...], max)}``
     (group ``None`` without ``by``). Groups with no values are absent.
     """
     v = _numeric(F.col(column), is_time)
     keys = [by] if by else []
     base = df.select(*keys, v.alias("_v"))
     probs_all = [0.0, *probs, 1.0]
-    rows = grouped_quantiles(base, keys, "_v", probs_all).collect()
+    rows = grouped_quantiles(base, keys, "_v", probs_all, few_groups=True).collect()
     out = {}
     for r in rows:
         q = list(r["q"])

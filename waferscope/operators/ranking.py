@@ -18,6 +18,7 @@ range bounds come from a random sample.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,46 +82,68 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], out: st
         out, (F.col("_offset") + F.col("_local")).cast("long")).drop("_unit", "_local", "_offset")
 
 
-IN_MEMORY_LIMIT = 2_000_000
+#: Size of the sketches that bracket quantiles; their ranks are off by at most one in so many.
+_ACCURACY = 10_000
+#: Share of a group's ranks that a bracket spans on each side of its quantile, ten times the sketch's error.
+_MARGIN = 10 / _ACCURACY
+
+
+def _brackets(values: DataFrame, group: list[str], probs: Sequence[float]) -> DataFrame:
+    """Number of values ``_n`` of each group and, for each quantile, bounds ``_from`` and ``_to`` that enclose it.
+
+    A group no larger than its sketch lies inside its brackets as a whole.
+    """
+    low, high = [max(p - _MARGIN, 0.0) for p in probs], [min(p + _MARGIN, 1.0) for p in probs]
+    found = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", low + high, _ACCURACY).alias("_q"))
+    whole = F.col("_n") <= _ACCURACY
+    ends = {"_from": [F.when(whole | F.lit(p == 0), float("-inf")).otherwise(F.get("_q", F.lit(i))) for i, p in enumerate(low)],
+            "_to": [F.when(whole | F.lit(p == 1), float("inf")).otherwise(F.get("_q", F.lit(len(low) + i))) for i, p in enumerate(high)]}
+    return found.select(*group, "_n", *(F.array(*columns).alias(name) for name, columns in ends.items()))
 
 
 def grouped_quantiles(df: DataFrame, group: Sequence[str], value: str | Column,
-                      probs: Sequence[float], in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
+                      probs: Sequence[float], few_groups: bool = False) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     The ``p`` quantile of ``n`` sorted values sits at 0-based position
     ``h = p * (n - 1)`` and is ``v[floor(h)] + frac(h) * (v[floor(h) + 1] - v[floor(h)])``.
-    The values are ranked with ``positions`` (a distributed sort), and only the
-    two order statistics each quantile needs are picked out by a join with a
-    small table of target positions, so no group's values are ever held in
-    one task's memory. When the largest group is known to hold at most
-    ``in_memory_limit`` values (one small count job checks it), Spark's exact
-    ``percentile`` aggregate is used instead: the same result with fewer
-    stages. Returns ``group... , q`` with ``q`` in the order of ``probs``;
-    groups without values are absent.
+    A sketch first brackets each quantile. A second pass counts the values
+    between the brackets and puts only those inside them in order, about two in
+    a thousand of a large group for each quantile, so the sort stays small
+    however large a group is, and partial counts are taken before the shuffle.
+    With ``few_groups`` the brackets are broadcast; set it only where the number
+    of groups is bounded. Returns ``group... , q`` with ``q`` in the order of
+    ``probs``. Null and NaN values are ignored, groups without others are
+    absent, and a null key is a group of its own.
     """
     group = list(group)
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.agg(F.max("_n")).first()[0]
-    if largest is None:
-        return vals.groupBy(*group).agg(F.array().cast("array<double>").alias("q")).where(F.lit(False))
-    if largest <= in_memory_limit:
-        return vals.groupBy(*group).agg(F.percentile("_v", [float(p) for p in probs]).alias("q"))
-    specs = []
-    for i, p in enumerate(probs):
+    values = df.select(*group, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    brackets = _brackets(values, group, probs)
+    if group:
+        named = brackets.withColumnsRenamed({g: f"_key_{g}" for g in group})
+        same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_key_{g}")) for g in group])
+        known = values.join(F.broadcast(named) if few_groups else named, same)
+    else:
+        n, low, high = brackets.first()
+        if not n:
+            return values.select(F.array("_v").alias("q")).where(F.lit(False))
+        known = values.withColumns({"_n": F.lit(n).cast("long"), "_from": F.lit(low).cast("array<double>"), "_to": F.lit(high).cast("array<double>")})
+    inside = F.exists(F.arrays_zip("_from", "_to"), lambda b: F.col("_v").between(b["_from"], b["_to"]))
+    below = F.array_max(F.filter(F.concat("_from", "_to"), lambda b: b < F.col("_v")))
+    # Values outside all brackets are only counted, under the bound before them.
+    cells = (known.select(*group, "_n", (~inside).alias("_far"), F.when(inside, F.col("_v")).otherwise(F.coalesce(below, F.lit(float("-inf")))).alias("_at"))
+             .groupBy(*group, "_n", "_at", "_far").agg(F.count(F.lit(1)).alias("_count")))
+    order = Window.partitionBy(*group).orderBy("_at", "_far").rowsBetween(Window.unboundedPreceding, 0)
+    placed = cells.withColumn("_last", F.sum("_count").over(order)).withColumn("_first", F.col("_last") - F.col("_count") + 1)
+
+    def at(place: Column) -> Column:
+        return F.coalesce(F.max(F.when(place.between(F.col("_first"), F.col("_last")) & ~F.col("_far"), F.col("_at"))),
+                          F.raise_error("a quantile lies outside its bracket").cast("double"))
+
+    def quantile(p: float) -> Column:
         h = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.floor(h).cast("long")
-        specs.append(F.struct(F.lit(i).alias("_k"), (lo + 1).alias("_lo"),
-                              F.least(lo + 2, F.col("_n")).alias("_hi"), (h - lo).alias("_frac")))
-    targets = counts.select(*group, F.explode(F.array(*specs)).alias("_t")).select(*group, "_t.*")
-    needed = targets.select(*group, F.explode(F.array("_lo", "_hi")).alias("pos")).distinct()
-    ranked = positions(vals, group, ["_v"], out="pos")
-    picked = ranked.join(needed, [*group, "pos"])
-    lo_v = picked.withColumnRenamed("pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi_v = picked.withColumnRenamed("pos", "_hi").withColumnRenamed("_v", "_vhi")
-    q = (targets.join(lo_v, [*group, "_lo"]).join(hi_v, [*group, "_hi"])
-         .select(*group, "_k", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
-    return q.groupBy(*group).agg(F.transform(F.array_sort(F.collect_list(F.struct("_k", "_q"))),
-                                             lambda s: s["_q"]).alias("q"))
+        low = at(F.floor(h) + 1)
+        return low + F.max(h - F.floor(h)) * (at(F.least(F.floor(h) + 2, F.col("_n"))) - low)
+
+    return placed.groupBy(*group).agg(F.array(*map(quantile, probs)).alias("q"))
