@@ -41,6 +41,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert recall(table, got) == 1.0
 
 
+def test_near_vectors_keep_rows_that_repeat_an_id(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 1.0], 0), (3, [-1.0, 0.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, near_vectors(table).collect()))
+    assert got == [(1, 1, 1, True)] * 3 + [(2, 1, 1, False), (3, 0, 3, True)]
+    assert near_vectors(table.where("false")).count() == 0
+
+
 def test_near_vectors_meet_among_many_centres(spark, monkeypatch):
     """Pairs just in range, in random directions, with more than 1,000 centres."""
     monkeypatch.setattr(vector_graph, "SHARD_ROWS", 10)
@@ -69,7 +77,7 @@ def test_chats_of_every_layout_can_be_read_back(spark):
         "conv_id int, messages array<struct<role: string, content: string>>, prompt string, response string")
     formatted = format_chats(rows)
     got = {row["conv_id"]: [tuple(turn) for turn in row["turns"]] for row in formatted.select("conv_id", read_turns(formatted["formatted"]).alias("turns")).collect()}
-    assert got == {1: [("user", odd), ("assistant", "")], 2: [("user", odd), ("assistant", "")], 3: [], 4: []}
+    assert got == {1: [("user", odd), ("assistant", "")], 2: [("user", odd), ("assistant", "")], 3: [], 4: [("user", "only a prompt"), ("assistant", "")]}
     turns = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, "user", "a")], "conv_id int, turn int, role string, text string")
     row = format_chats(turns).first()
     assert row["formatted"] == "<|turn|>user<|text|>a<|end|><|turn|>assistant<|text|>b<|end|>"

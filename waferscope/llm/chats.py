@@ -2,7 +2,7 @@
 
 The fields that hold a value in a row name its layout: their sorted nested paths
 are hashed, and the hash selects a declarative mapping to turns of (role, text).
-Rows that hold one turn each are first gathered by conversation. Turns are then
+Rows that hold one turn each are then gathered by conversation. Turns are
 written with marks between them; what looks like a mark or a control string of
 common chat templates inside a text is escaped and can be restored exactly.
 """
@@ -36,14 +36,14 @@ def restored(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """Field paths that a row must have, those it may have, and its turns as a column."""
+    """Field paths of a table, the turns of a row as a column, and the paths that may be null in a row."""
 
     paths: tuple[str, ...]
     turns: Callable[[], Column]
     optional: tuple[str, ...] = field(default=())
 
     def fingerprints(self) -> list[str]:
-        return [fingerprint([*self.paths, *more]) for n in range(len(self.optional) + 1) for more in combinations(self.optional, n)]
+        return [fingerprint([*(set(self.paths) - set(self.optional)), *more]) for n in range(len(self.optional) + 1) for more in combinations(self.optional, n)]
 
 
 def fingerprint(paths: list[str]) -> str:
@@ -72,12 +72,14 @@ def _spoken(*turns: tuple[str, Callable[[], Column]]) -> Callable[[], Column]:
 LAYOUTS = {
     "messages": Layout(("messages.content", "messages.role"), _listed("messages", "role", "content")),
     "shared conversations": Layout(("conversations.from", "conversations.value"), _shared),
-    "prompt and response": Layout(("prompt", "response"), _spoken(("user", lambda: F.col("prompt")), ("assistant", lambda: F.col("response")))),
-    "prompt and completion": Layout(("completion", "prompt"), _spoken(("user", lambda: F.col("prompt")), ("assistant", lambda: F.col("completion")))),
-    "instruction": Layout(("instruction", "output"), _spoken(("user", lambda: F.col("instruction")), ("assistant", lambda: F.col("output")))),
+    "prompt and response": Layout(("prompt", "response"), _spoken(("user", lambda: F.col("prompt")), ("assistant", lambda: F.col("response"))), ("response",)),
+    "prompt and completion": Layout(("completion", "prompt"), _spoken(("user", lambda: F.col("prompt")), ("assistant", lambda: F.col("completion"))), ("completion",)),
+    "instruction": Layout(("instruction", "output"), _spoken(("user", lambda: F.col("instruction")), ("assistant", lambda: F.col("output"))), ("output",)),
     "instruction with input": Layout(("input", "instruction", "output"), _spoken(
-        ("user", lambda: F.concat_ws("\n", "instruction", "input")), ("assistant", lambda: F.col("output")))),
+        ("user", lambda: F.concat_ws("\n", "instruction", "input")), ("assistant", lambda: F.col("output"))), ("output",)),
 }
+#: A row for each turn; it is chosen only for tables that hold none of the others.
+ONE_TURN = Layout(("role", "text", "turn"), lambda: F.array(F.struct("role", "text")), ("role", "text", "turn"))
 
 
 def field_paths(schema: T.StructType, above: str = "") -> list[str]:
@@ -91,13 +93,14 @@ def field_paths(schema: T.StructType, above: str = "") -> list[str]:
 
 def _layouts_in(schema: T.StructType) -> dict[str, Layout]:
     there = set(field_paths(schema))
-    return {name: layout for name, layout in LAYOUTS.items() if there >= set(layout.paths)}
+    found = {name: layout for name, layout in LAYOUTS.items() if there >= set(layout.paths)}
+    return found or ({"one turn": ONE_TURN} if there >= set(ONE_TURN.paths) else {})
 
 
 def turns_of(rows: DataFrame) -> Column:
     """The turns of each row by its layout; null where the fields with a value fit none."""
     layouts = _layouts_in(rows.schema)
-    known = sorted({path for layout in layouts.values() for path in (*layout.paths, *layout.optional)})
+    known = sorted({path for layout in layouts.values() for path in layout.paths})
     present = F.sha2(F.array_join(F.filter(F.array(*(F.when(F.col(path.split(".")[0]).isNotNull(), F.lit(path)) for path in known)), lambda p: p.isNotNull()), "\n").cast("binary"), 256) if known else F.lit("")
     turns = F.lit(None).cast(_TURNS)
     for layout in layouts.values():
@@ -107,9 +110,8 @@ def turns_of(rows: DataFrame) -> Column:
 
 def gathered(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """(id, turns) of a table with a (turn, role, text) row per turn, by turn, then role and text; a row without a turn number comes first."""
-    one = F.struct("turn", "role", "text")
-    turns = F.transform(F.array_sort(F.collect_list(one)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    return rows.groupBy(id_col).agg(turns.cast(_TURNS).alias("turns"))
+    said = rows.select(id_col, F.struct("turn", turns_of(rows).alias("turns")).alias("said"))
+    return said.groupBy(id_col).agg(F.flatten(F.transform(F.array_sort(F.collect_list("said")), lambda one: one["turns"])).alias("turns"))
 
 
 def format_chats(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
@@ -117,12 +119,11 @@ def format_chats(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
 
     ``rows`` has a row per turn (columns turn, role, text) or per conversation in
     any of ``LAYOUTS``, also mixed in one table; a row that fits no layout has
-    no segments and an empty text. Only what an assistant says is in the loss.
+    no segments and an empty text, one without an answer has an empty answer. Only what an assistant says is in the loss.
     Null roles and texts count as empty. Rows that repeat a turn are all kept.
     Other columns are not read. A conversation must fit into one cell.
     """
-    by_turn = {"turn", "role", "text"} <= set(rows.columns) and not _layouts_in(rows.schema)
-    chats = gathered(rows, id_col) if by_turn else rows.select(id_col, turns_of(rows).alias("turns"))
+    chats = gathered(rows, id_col) if ONE_TURN in _layouts_in(rows.schema).values() else rows.select(id_col, turns_of(rows).alias("turns"))
     role = lambda turn: F.coalesce(turn["role"], F.lit(""))
     segment = lambda text, in_loss: F.struct(text.alias("text"), in_loss.alias("in_loss"))
     segments = F.flatten(F.transform(F.coalesce("turns", F.array().cast(_TURNS)), lambda turn: F.array(

@@ -107,13 +107,19 @@ def _narrowed(rows: DataFrame, level: str, within: list[str]) -> DataFrame:
     return joined.withColumns({"state": state, "before": F.when(F.col("state") == 0, start).otherwise(F.col("before"))}).select(*rows.columns)
 
 
-def mixed_texts(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as ``taken`` (of ``mixed_documents``) says, all columns kept.
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as ``mixed_documents`` takes it, all columns kept.
 
-    A document taken in part comes last, with its first words joined by single spaces.
+    A document taken in part comes last, with its first words joined by single
+    spaces. Rows are told apart by id, source and text, so those without an id
+    and different texts under one id have their own amounts. Rows equal in all
+    three are one document that may be taken as often as all of them together.
     """
-    counts = taken.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).where("_taken > 0").dropDuplicates(["_id"])
-    rows = docs.join(counts, F.col("doc_id") == F.col("_id"))
+    parts = (F.concat(F.coalesce(F.col(name).cast("string"), F.lit("\0")), F.lit("\n")) for name in ("doc_id", "source", "text"))
+    key = F.md5(F.concat(*parts).cast("binary"))
+    keyed = docs.withColumn("_key", key)
+    counts = mixed_documents(keyed, "_key").groupBy("_key").agg(F.first("size").alias("_size"), F.sum("taken").alias("_taken")).where("_taken > 0")
+    rows = keyed.dropDuplicates(["_key"]).join(counts, "_key")
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
     rows = rows.withColumn("_copy", F.explode(copies)).withColumn("_left", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
     beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("_left").cast("int")), " ")

@@ -180,7 +180,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether
     that is its own). A null label, a zero vector, and a vector that is null,
     empty or holds null or non-finite components are linked with nothing.
-    Vectors of different sizes are not compared. Every link is a true one; a few
+    Vectors of different sizes are not compared. Rows that repeat an id count as
+    vectors of their own and all show the smallest group and the most links
+    among them. An empty table gives an empty one. Every link is a true one; a few
     links of vectors that lie between shards can be missed.
     """
     spark = vectors.sparkSession
@@ -224,7 +226,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = classes.join(groups, "id", "left").join(counts, "id", "left").select(
         "label", "size", "vector", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked = rows.join(known, ["label", "size", "vector"]).select("id", "component", "n_links")
+    linked = rows.join(known, ["label", "size", "vector"]).groupBy("id").agg(F.min("component").alias("component"), F.max("n_links").alias("n_links"))
     return source.select("id").join(linked, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
