@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferscope.llm.mixing import mixed_documents, mixed_texts
+from waferscope.llm.mixing import mixed_texts
 from waferscope.llm.near_duplicates import near_duplicates
 from waferscope.llm.packing import pack_documents
 from waferscope.llm.quality import keep_good, learn_quality
@@ -37,7 +37,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and choose documents so that each source reaches its target; a document taken twice has two rows."""
-    return mixed_texts(docs, mixed_documents(docs))
+    return mixed_texts(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
