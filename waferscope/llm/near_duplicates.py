@@ -11,10 +11,10 @@ bucket, members are compared with three leaders and not with each other, so the
 number of comparisons grows with the number of documents, however large a group
 of copies is. One leader is the member that shares most keys with others: the
 one nearest to what the copies were made from. A text that resembles a leader
-but stays out of its group is then compared with every member of that group and
-with the other texts around it, by the short sketches alone and in blocks spread
-over tasks. Texts that join this way bring others within reach, so that step
-repeats until it finds no link.
+but stays out of its group may still be linked to another member, or to a text
+that stayed out too. Such links are found exactly, by the edits that both texts
+share against the group's center. Texts that join this way bring others within
+reach, so that step repeats until it finds no link.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ KEYS, DEPTH = 8, 3
 _HASHES = 2 * KEYS * DEPTH
 _MULTIPLIERS = mixed(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 4096
-#: Sketches in one block, when texts are compared with a whole group.
-_SIDE = 512
 
 
 def minhashes(values: np.ndarray) -> np.ndarray:
@@ -105,55 +103,65 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
 
 
-def _blocked(members: DataFrame, sizes: DataFrame, blocks: str, sketches: DataFrame, name: str) -> DataFrame:
-    """Members of each component as lists of about ``_SIDE`` sketches, numbered in the column ``blocks`` counts."""
-    numbered = members.join(sizes, "component").withColumn(name, F.pmod(F.xxhash64("id"), blocks))
-    return numbered.join(sketches, "id").groupBy("component", blocks, name).agg(
-        F.collect_list(F.struct("id", "n", "print")).alias(f"{name}_rows")).drop(blocks)
+def _around(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Each group near which other texts lie, as (component, center, id, home): those texts and its own members.
 
-
-def _agreeing(percent: int):
-    """Pairs of a text and a member, from two blocks, that may reach the similarity by size and sketch."""
-    floor = _floor(percent / 100)
-
-    def columns(block: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, sizes, prints = block.values.slice(block.offsets[0].as_py(), len(block[0])).flatten()
-        return ids.to_numpy(), sizes.to_numpy(), np.frombuffer(b"".join(prints.to_pylist()), np.uint8).reshape(-1, _HASHES)
-
-    def agreeing(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for row in range(batch.num_rows):
-            (a, n_a, print_a), (b, n_b, print_b) = (columns(batch.column(k).slice(row, 1)) for k in (0, 1))
-            same = np.zeros((len(a), len(b)), np.uint8)
-            for place in range(_HASHES):
-                same += print_a[:, place, None] == print_b[None, :, place]
-            near = np.minimum(n_a[:, None], n_b) * 100 >= np.maximum(n_a[:, None], n_b) * percent
-            at_a, at_b = np.nonzero((same >= floor) & near & (a[:, None] != b))
-            found.append(np.stack([a[at_a], b[at_b]]))
-        ids = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(ids.min(axis=0)), pa.array(ids.max(axis=0))], names=["a", "b"])
-
-    return agreeing
-
-
-def _missed(pairs: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each text that stayed out of a leader's group with what it may resemble in and around that group.
-
-    All members are compared, and all texts that stayed out. Both sides are packed into blocks, and every pair
-    of blocks is a row of its own, so a large group is compared in many tasks.
+    ``home`` is the group a text belongs to, ``center`` the member with most links.
     """
     for side in ("a", "b"):
         pairs = pairs.join(groups.toDF(side, f"group_{side}"), side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
     apart = pairs.where("group_a <> group_b")
-    outside = saved(apart.selectExpr("a id", "group_b component").unionByName(apart.selectExpr("b id", "group_a component")).distinct(), "outside")
-    blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _SIDE).alias(name))
-    members = outside.unionByName(groups.join(outside.select("component").distinct(), "component", "left_semi"))
-    sizes = blocks(members, "blocks").join(blocks(outside, "parts"), "component")
-    sketches = classes.select("id", "n", "print")
-    texts_of = _blocked(outside, sizes.select("component", "parts"), "parts", sketches, "part").join(
-        sizes.select("component", "blocks"), "component").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    both = texts_of.join(_blocked(members, sizes.select("component", "blocks"), "blocks", sketches, "block"), ["component", "block"])
-    return map_batches(both.select("part_rows", "block_rows"), _agreeing(percent), "a long, b long").distinct()
+    outside = saved(apart.selectExpr("group_b component", "a id", "group_a home").unionByName(
+        apart.selectExpr("group_a component", "b id", "group_b home")).distinct(), "outside")
+    met = outside.select("component").distinct()
+    members = groups.join(met, "component", "left_semi")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    centers = met.join(members.join(degrees, "id").groupBy("component").agg(F.max(F.struct("degree", "id"))["id"].alias("center")), "component", "left")
+    rows = outside.unionByName(members.select("component", "id", F.col("component").alias("home")))
+    return rows.join(centers.select("component", F.coalesce("center", "component").alias("center")), "component").where("id <> center")
+
+
+def _missed(pairs: DataFrame, groups: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between a text that lies near a group and the group's members or other texts near it.
+
+    Each text is written as its edits: the shingles in which it differs from
+    the group's center. With ``cost`` = ``percent`` for each shingle added and
+    100 for each one missing, x and y reach the similarity exactly if
+    (100 + percent) * shared edits >= cost(x) + cost(y) - (100 - percent) * size of the center.
+    A text that is not linked to the center costs more than that last term, so
+    it shares edits with every text it is linked to, and about half of the
+    other's. Texts therefore meet in an index of their rarest edits only, and
+    members with other edits never do, however large the group is.
+    """
+    whole = 100 + percent
+    rows = _around(pairs, groups, links).join(sets.toDF("center", "base"), "center").join(sets, "id")
+    edits = saved(
+        rows.withColumn("missing", F.array_except("base", "values")).withColumn("added", F.array_except("values", "base")).select(
+            "component", "center", "id", "home", F.concat("missing", "added").alias("edits"),
+            (F.size("added") * percent + F.size("missing") * 100).cast("long").alias("cost"),
+            (F.size("base") * (100 - percent)).cast("long").alias("free")), "edits")
+    direct = edits.where("home <> component and cost <= free").select("id", F.col("center").alias("other"))
+
+    each = edits.select("component", "id", "home", "cost", "free", F.explode("edits").alias("edit"))
+    shared = each.groupBy("component", "edit").agg(F.count(F.lit(1)).alias("often"), F.min("home").alias("low"), F.max("home").alias("high")).where(
+        "low <> high").select("component", "edit", "often")
+    common = saved(each.join(shared, ["component", "edit"]).groupBy("component", "id", "home", "cost", "free").agg(
+        F.array_sort(F.collect_list(F.struct("often", "edit")))["edit"].alias("edits")), "shared-edits")
+
+    def rarest(rows: DataFrame, least: str, name: str) -> DataFrame:
+        """An index of the edits of which two texts must share one if they share at least ``least`` / ``whole`` in all."""
+        kept = rows.withColumn("kept", F.size("edits") - F.ceil(F.expr(least) / whole).cast("int") + 1).where("kept > 0")
+        return kept.select("component", F.explode(F.slice("edits", 1, F.col("kept"))).alias("edit"), F.struct(
+            "id", "home", "cost", "free", F.size("edits").alias("n")).alias(name))
+
+    near = rarest(common.where("home <> component and cost > free"), f"cost - free + {percent}", "x")
+    met = near.join(rarest(common, "cost + 1", "y"), ["component", "edit"]).where(
+        f"x.home <> y.home and least(x.n, y.n) * {whole} >= x.cost + y.cost - x.free")
+    met = met.select("component", F.col("x.id").alias("id"), F.col("y.id").alias("other"), F.expr("x.cost + y.cost - x.free").alias("least")).distinct()
+    found = met.join(common.select("component", "id", "edits"), ["component", "id"]).join(
+        common.select("component", F.col("id").alias("other"), F.col("edits").alias("others")), ["component", "other"]).where(
+        F.size(F.array_intersect("edits", "others")) * whole >= F.col("least")).select("id", "other")
+    return direct.unionByName(found).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -196,13 +204,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = saved(map_batches(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
     links = saved(_linked(_compared(pairs, classes, percent), sets, percent), "links")
-    groups, compared = components(links), pairs
-    while True:
-        more = saved(_missed(pairs, groups, classes, percent).join(compared, ["a", "b"], "left_anti"), "more-pairs")
-        found = saved(_linked(more, sets, percent), "more-links")
-        if found.isEmpty():
-            break
-        compared, links = compared.unionByName(more), links.unionByName(found)
+    groups = components(links)
+    while not (found := saved(_missed(pairs, groups, links, sets, percent), "more-links")).isEmpty():
+        links = links.unionByName(found)
         groups = components(links)
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(found, "digest", "left").select(
