@@ -13,8 +13,7 @@ of copies is. One leader is the member that shares most keys with others: the
 one nearest to what the copies were made from. A text that resembles a leader
 but stays out of its group may still be linked to another member, or to a text
 that stayed out too. Such links are found exactly, by the edits that both texts
-share against the group's center. Texts that join this way bring others within
-reach, so that step repeats until it finds no link.
+share against the group's center, for all texts that lie near a common leader.
 """
 
 from __future__ import annotations
@@ -104,21 +103,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _around(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Each group near which other texts lie, as (component, center, id, home): those texts and its own members.
+    """Texts that lie near each other without being in one group, as (component, center, id, home).
 
-    ``home`` is the group a text belongs to, ``center`` the member with most links.
+    ``home`` is the group a text belongs to. All that lies near a group is put
+    around the largest group among it, ``component``, whose members are listed
+    too; ``center`` is the one with most links. A large group so meets its
+    surroundings once, and its own members differ little from the center.
     """
+    homes = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("home")), "homes")
     for side in ("a", "b"):
-        pairs = pairs.join(groups.toDF(side, f"group_{side}"), side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    apart = pairs.where("group_a <> group_b")
-    outside = saved(apart.selectExpr("group_b component", "a id", "group_a home").unionByName(
-        apart.selectExpr("group_a component", "b id", "group_b home")).distinct(), "outside")
-    met = outside.select("component").distinct()
-    members = groups.join(met, "component", "left_semi")
+        pairs = pairs.join(homes.toDF(side, f"home_{side}"), side)
+    apart = pairs.where("home_a <> home_b")
+    near = saved(apart.selectExpr("home_b place", "a id", "home_a home").unionByName(
+        apart.selectExpr("home_a place", "b id", "home_b home")).distinct(), "near")
+    sizes = homes.groupBy("home").agg(F.count(F.lit(1)).alias("size"))
+    met = near.select("place", "home").unionByName(near.select("place", F.col("place").alias("home"))).distinct()
+    targets = saved(met.join(sizes, "home").groupBy("place").agg(F.max(F.struct("size", "home"))["home"].alias("component")), "targets")
+    rows = near.join(targets, "place").select("component", "id", "home").unionByName(
+        homes.join(targets.withColumnRenamed("place", "home"), "home").select("component", "id", "home")).unionByName(
+        homes.join(targets.select(F.col("component").alias("home")).distinct(), "home").select(F.col("home").alias("component"), "id", "home")).distinct()
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
-    centers = met.join(members.join(degrees, "id").groupBy("component").agg(F.max(F.struct("degree", "id"))["id"].alias("center")), "component", "left")
-    rows = outside.unionByName(members.select("component", "id", F.col("component").alias("home")))
-    return rows.join(centers.select("component", F.coalesce("center", "component").alias("center")), "component").where("id <> center")
+    centers = groups.join(degrees, "id").groupBy("component").agg(F.max(F.struct("degree", "id"))["id"].alias("center"))
+    return rows.join(centers, "component", "left").withColumn("center", F.coalesce("center", "component")).where("id <> center")
 
 
 def _missed(pairs: DataFrame, groups: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -205,9 +212,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = saved(map_batches(source.join(wanted.hint("shuffle_hash"), "id", "left_semi"), _sets(words), "id long, values array<long>").dropDuplicates(["id"]), "sets")
     links = saved(_linked(_compared(pairs, classes, percent), sets, percent), "links")
     groups = components(links)
-    while not (found := saved(_missed(pairs, groups, links, sets, percent), "more-links")).isEmpty():
-        links = links.unionByName(found)
-        groups = components(links)
+    more = saved(_missed(pairs, groups, links, sets, percent), "more-links")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(found, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
