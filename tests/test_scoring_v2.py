@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,13 @@ def test_split_weights_match_numpy(spark, request, which):
             assert (row["levels"], row["agreements"]) == (levels, agreements), (name, factor)
             assert row["weight"] == pytest.approx(agreements / (3 * levels))
     assert several > 0
+
+
+def test_wafers_of_different_lots_may_share_an_id(spark, tmp_path):
+    """Each wafer keeps one row and its own period when offsets of both factors are removed."""
+    rows = [(f"L{lot}", f"W{k}", "m", dt.datetime(2024, 1, 1), float(4 * k + lot), float(lot)) for lot in range(4) for k in range(4)]
+    spark.createDataFrame(rows, "carrier_id string, wafer_id string, tool_chamber string, start_time timestamp_ntz, "
+                                "step10_lifetime_rf_hours_avg double, target_cd_shift_avg double").write.parquet(f"{tmp_path}/wafer_params.parquet")
+    found = ws.normalize_by_factors(spark, str(tmp_path)).collect()
+    assert len(found) == 16
+    assert sorted(row["x2"] for row in found) == [-1.5] * 4 + [-0.5] * 4 + [0.5] * 4 + [1.5] * 4
