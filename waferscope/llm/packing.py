@@ -29,7 +29,8 @@ from waferscope.session import ship_package
 #: Tokens that a task holds before it packs them.
 BLOCK_TOKENS = 2_000_000
 _PIECE_CHARS = 1 << 20
-_REMEMBERED = 2_000_000
+#: Words and letters that an encoder remembers since it last set older ones aside, and as many of those.
+_REMEMBERED = 500_000
 #: Marks that often follow a word.
 _MARKS = ".,;:!?*%#$&|"
 
@@ -38,7 +39,8 @@ class WordEncoder:
     """Token ids of texts under a vocabulary that drops white space, as little-endian unsigned 32-bit numbers.
 
     As no token spans white space, a text's ids are those of its words, which
-    are encoded once and remembered.
+    are encoded once and remembered. Words that do not return are forgotten
+    after a while, so an encoder's memory is bounded and common words stay.
     """
 
     def __init__(self, path: str):
@@ -48,12 +50,17 @@ class WordEncoder:
         self.last[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
         self.letters: dict[str, bytes] = {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words: of most, the letters and the marks after them apart, as the vocabulary splits there."""
+        known, known_letters = self.older
+        back = words & known.keys()
+        self.known.update((word, known[word]) for word in back)
+        words -= back
         split, rare = {}, []
         for word in words:
             letters = word.rstrip(_MARKS)
@@ -64,7 +71,10 @@ class WordEncoder:
                 rare.append(word)
         rare += {marks for _, marks in split.values()}.difference(self.known)
         self.known.update((word, np.array(self._ids(word), "<u4").tobytes()) for word in rare)
-        new = list({letters for letters, _ in split.values()}.difference(self.letters))
+        new = {letters for letters, _ in split.values()}.difference(self.letters)
+        back = new & known_letters.keys()
+        self.letters.update((letters, known_letters[letters]) for letters in back)
+        new = list(new - back)
         if new:
             # A run of letters is one word to the vocabulary, and each word's last token is marked as such.
             ids = np.array(self._ids(" ".join(new)), "<u4")
@@ -83,8 +93,8 @@ class WordEncoder:
             end = cut if cut >= 0 else len(text)
             words = text[start:end].replace("\n", " ").split(" ")
             if len(self.known) + len(self.letters) > _REMEMBERED:
-                self.known.clear()
-                self.letters.clear()
+                self.older = self.known, self.letters
+                self.known, self.letters = {}, {}
             ids = list(map(self.known.get, words))
             gaps, at = [], -1
             with suppress(ValueError):
