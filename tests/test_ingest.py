@@ -250,3 +250,30 @@ def test_names_and_headers_do_not_need_ticks(spark, small_dir):
     for archive, member, n, kept, dropped in counts:
         sizes = [t["n"] for t in ticks if (t["archive_name"], t["member"]) == (archive, member)]
         assert (n, kept, dropped) == (len(sizes), sum(x > 0 for x in sizes), sizes.count(0))
+
+
+def test_archives_of_an_hour_share_its_files(spark, tmp_path):
+    hour = dt.datetime(2026, 3, 2, 10)
+    # made up for the test: twelve modules' traces of one hour
+    runs = spark.createDataFrame([(f"J{k}", f"T1/C{k}", hour + dt.timedelta(minutes=k), "PJ1/1", f"W{k}", "LP1", "01") for k in range(12)],
+                                 "jid string, tool_chamber string, start_time timestamp_ntz, pjid string, wafer_id string, load_port string, slot string")
+    archives = [(f"{k}.zip", f"T1/C{k}", hour, hour, _zip([(f"tickdata_2026030210{k:02d}00_PJ1_1_W{k}_LP1_01.csv", _member([f"0.0,1,1,{k},,"]))])) for k in range(12)]
+    columns = "archive_name string, tool_chamber string, hour_start timestamp_ntz, landed_at timestamp_ntz, content binary"
+    paths = ingest.land_traces(spark, spark.createDataFrame(archives, columns).repartition(12), runs, _tree(spark), _groups(spark), str(tmp_path / "lake"))
+    ticks = ingest.read_raw_ticks(spark, paths["raw_ticks"]).collect()
+    assert {r["jid"]: r["sensors"] for r in ticks} == {f"J{k}": {"chamber_pressure": float(k)} for k in range(12)}
+    assert len(list((tmp_path / "lake" / "raw_ticks").glob("run=*/**/*.parquet"))) == 1
+
+
+def test_columns_that_share_a_name_and_texts_that_are_no_number(spark):
+    # made up for the test: a repeated column, two names that clean alike, and a cell that says nan
+    header = "Time,Step,Sequence,A B,A B,A-B,Flow"
+    name = "tickdata_20260302100000_PJ1_1_W1_LP1_01.csv"
+    archive = spark.createDataFrame([("a.zip", "T1/C1", _zip([(name, _member(["0,1,1,1,2,3,nan", "1,1,2,4,,5,x", "2,1,3,,,6,"], header))]))],
+                                    "archive_name string, tool_chamber string, content binary")
+    runs = spark.createDataFrame([("J1", "T1/C1", dt.datetime(2026, 3, 2, 10), "PJ1/1", "W1", "LP1", "01")],
+                                 "jid string, tool_chamber string, start_time timestamp_ntz, pjid string, wafer_id string, load_port string, slot string")
+    unpack = arc.unpack_archives(archive)
+    assert [r["sensors"] for r in arc.ticks(unpack).orderBy("sequence").collect()] == [{"A B": 2.0, "A-B": 3.0, "Flow": None}, {"A B": 4.0, "A-B": 5.0}, {"A-B": 6.0}]
+    landed = ingest.landed_ticks(unpack, runs)[0].orderBy("sequence").collect()
+    assert [r["sensors"] for r in landed] == [{"a_b": 2.0, "flow": None}, {"a_b": 4.0}, {"a_b": 6.0}]

@@ -119,8 +119,8 @@ def curate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: Dat
     written = ig.catalog_tables(landed, runs, types, snapshot, old, keep=keep)
     cleaned = ig.cleaned_ticks(landed, runs, written)
     done = _earlier(spark, out, "cleaned_ticks", ig.CLEAN_TICK_SCHEMA, batch_id).select("jid").distinct()
-    lake_io.write_attempt(cleaned.join(done, "jid", "left_anti"), f"{out}/cleaned_ticks", batch_id, attempt,
-                          ["equipment_type_structure_name", *ig.PARTITIONS])
+    new = lake_io.by_partition(cleaned.join(done, "jid", "left_anti"), ig.CLEAN_PARTITIONS)
+    lake_io.write_attempt(new, f"{out}/cleaned_ticks", batch_id, attempt, ig.CLEAN_PARTITIONS)
 
 
 def curate_stream(spark: SparkSession, source: str, runs: DataFrame, tree_df: DataFrame, groups: DataFrame,
