@@ -277,3 +277,11 @@ def test_columns_that_share_a_name_and_texts_that_are_no_number(spark):
     assert [r["sensors"] for r in arc.ticks(unpack).orderBy("sequence").collect()] == [{"A B": 2.0, "A-B": 3.0, "Flow": None}, {"A B": 4.0, "A-B": 5.0}, {"A-B": 6.0}]
     landed = ingest.landed_ticks(unpack, runs)[0].orderBy("sequence").collect()
     assert [r["sensors"] for r in landed] == [{"a_b": 2.0, "flow": None}, {"a_b": 4.0}, {"a_b": 6.0}]
+
+
+def test_sensor_lists_of_many_hours_are_written_by_several_tasks(spark, tmp_path):
+    rows = [("T1/C1", ["a"], "2026", "03", "02", f"{hour:02}") for hour in range(24)]
+    ingest.write_snapshot(spark.createDataFrame(rows, ingest.SNAPSHOT_SCHEMA).coalesce(1), f"{tmp_path}/snapshot")
+    files = [path.name for path in tmp_path.glob("snapshot/run=*/**/*.parquet")]
+    assert len(files) == 24 and len({name.split("-")[1] for name in files}) > 1
+    assert ingest.read_snapshot(spark, f"{tmp_path}/snapshot").count() == 24

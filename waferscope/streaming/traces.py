@@ -88,7 +88,7 @@ def land_stream(spark: SparkSession, source: str, runs: DataFrame, tree_df: Data
                 lake: str, checkpoint: str, max_files: int | None = None) -> None:
     """Land archives from ``source`` as they arrive, into ``lake``."""
     manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
-    lake_io.write_run(cat.sensor_snapshot(manifest), f"{lake}/sensor_snapshot", lake_io.new_run_id(), ig.PARTITIONS)
+    ig.write_snapshot(cat.sensor_snapshot(manifest), f"{lake}/sensor_snapshot")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = lake_io.new_run_id()
@@ -127,8 +127,7 @@ def curate_stream(spark: SparkSession, source: str, runs: DataFrame, tree_df: Da
                   types: DataFrame, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Land and curate archives from ``source`` as they arrive, into ``out``."""
     manifest = cat.export_manifest(runs, tree_df, cat.process_sensors(cat.chamber_sensors(tree_df, groups)))
-    lake_io.write_run(cat.sensor_snapshot(manifest), f"{out}/lake/sensor_snapshot", lake_io.new_run_id(),
-                      ig.PARTITIONS)
+    ig.write_snapshot(cat.sensor_snapshot(manifest), f"{out}/lake/sensor_snapshot")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = lake_io.new_run_id()
